@@ -248,3 +248,11 @@ def report_engine_transform(spark: SparkSession, root: str) -> DataFrame:
 def report_load_transform(spark: SparkSession, root: str) -> DataFrame:
     """The users batch with partition columns, through user SQL just before the write."""
     return sql_over_batch(Lake(spark, root).changed_users(), LOAD_QUERY)
+
+
+def report_run_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of the latest runs, from a model trained on the earlier ones."""
+    from lakeferry.plans.failure_model import failure_model
+
+    lake = Lake(spark, root)
+    return failure_model(lake.table("run_events"), lake.table("table_mappings"))
