@@ -91,16 +91,21 @@ def read_text_source(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(fmt).option("header", "true").load(path)
 
 
-def csv_inferred_scan(spark: SparkSession, paths: Sequence[str], sample_ratio: float = 1.0) -> DataFrame:
-    """Read a list of CSV paths or globs as one table, inferring column types from the text.
+def csv_inferred_scan(spark: SparkSession, paths: Sequence[str], base_path: str | None = None,
+                      sample_ratio: float = 1.0) -> DataFrame:
+    """Read a list of CSV paths or globs of one table as one DataFrame, inferring column types.
 
+    With ``base_path`` (the table root) partition columns are restored from
+    ``column=value`` folder names even when the paths name single partitions.
     Inference costs a pass over the input (or over ``sample_ratio`` of it); use
     ``read_table`` with a schema wherever the schema is known.
     """
-    return (spark.read.options(**CSV_READ)
-            .option("inferSchema", "true")
-            .option("samplingRatio", str(sample_ratio))
-            .csv(list(paths)))
+    reader = (spark.read.options(**CSV_READ)
+              .option("inferSchema", "true")
+              .option("samplingRatio", str(sample_ratio)))
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    return reader.csv(list(paths))
 
 
 def partition_predicate(columns: Sequence[str], values: Sequence[Sequence]) -> Column:
