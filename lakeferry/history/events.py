@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,16 @@ class Run:
     mapping_id: int
     created_at: dt.datetime
 
+    pending: list = field(default_factory=list)
+
     def record(self, status: str, cols: Sequence[str] | None = None, duration_ms: int | None = None,
-               watermark: str | None = None, count: int | None = None) -> None:
-        self.log.append(self, status, cols, duration_ms, watermark, count)
+               watermark: str | None = None, count: int | None = None, defer: bool = False) -> None:
+        """Log a status event.  A deferred event is written together with the next one;
+        use it only when no work happens between the two."""
+        self.pending.append(self.log.event_row(self, status, cols, duration_ms, watermark, count))
+        if not defer:
+            self.log.write_rows(self.pending)
+            self.pending = []
 
     def elapsed_ms(self) -> int:
         return int((_now() - self.created_at).total_seconds() * 1000)
@@ -100,7 +107,7 @@ class RunLog:
         self._next_id += 1
         return value
 
-    def start_run(self, mapping_id: int) -> Run:
+    def start_run(self, mapping_id: int, defer: bool = False) -> Run:
         """Open a run and log START.
 
         The run id is the start time to the second and the mapping id.  Two
@@ -109,21 +116,27 @@ class RunLog:
         """
         now = _now().replace(microsecond=0)
         last = self._last_start.get(mapping_id)
-        if last is None:
-            top = (self.events().where(F.col("mapping_id") == mapping_id)
-                   .agg(F.max("created_at")).first()[0])
-            last = top
+        if last is None or self._next_id is None:
+            # One pass over the log for both the next event id and the mapping's latest start.
+            top_id, top_start = self.events().agg(
+                F.max("event_id"), F.max(F.when(F.col("mapping_id") == mapping_id, F.col("created_at")))).first()
+            if self._next_id is None:
+                self._next_id = (top_id or 0) + 1
+            if last is None:
+                last = top_start
         if last is not None and now <= last:
             now = last + dt.timedelta(seconds=1)
         self._last_start[mapping_id] = now
         run = Run(self, f"{now:%Y-%m-%d %H:%M:%S}~{mapping_id}", mapping_id, now)
-        run.record(START)
+        run.record(START, defer=defer)
         return run
 
-    def append(self, run: Run, status: str, cols, duration_ms, watermark, count) -> None:
-        row = (
+    def event_row(self, run: Run, status: str, cols, duration_ms, watermark, count) -> tuple:
+        return (
             self._allocate_id(), run.replication_id, run.mapping_id, run.created_at, _now(), status,
             list(cols) if cols is not None else None, duration_ms, watermark, count,
         )
-        (self.spark.createDataFrame([row], EVENT_SCHEMA)
+
+    def write_rows(self, rows: list[tuple]) -> None:
+        (self.spark.createDataFrame(rows, EVENT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path))

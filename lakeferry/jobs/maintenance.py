@@ -109,13 +109,13 @@ def repair_partitions(ws: Workspace, mapping: Mapping, target: FileTarget, schem
     """
     spark = ws.spark
     pcols = list(target.partition_columns)
-    run = ws.history.start_run(mapping.mapping_id)
+    run = ws.history.start_run(mapping.mapping_id, defer=True)
     try:
         run.record(EXTRACTION_START)
         source = ws.catalog.table(mapping.source)
         cols = list(source.columns)
         values = [tuple(r) for r in days.select(*pcols).distinct().collect()]
-        run.record(EXTRACTED, cols=cols)
+        run.record(EXTRACTED, cols=cols, defer=True)
         rebuilt = partition_tuple_filter(derive_columns(source, mapping.partition_strategy), pcols, values)
         rebuilt = rebuilt.select(*[f.name for f in schema.fields])
         run.record(TRANSFORMED, cols=cols)

@@ -130,7 +130,7 @@ def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: b
     if reason:
         raise Rejected(reason)
     incremental = mapping.mode in (APPEND, UPSERT) and not full and mapping.is_ever_success
-    run = ws.history.start_run(mapping.mapping_id)
+    run = ws.history.start_run(mapping.mapping_id, defer=True)
     staged = None
     count = None
     high = None
@@ -151,10 +151,10 @@ def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: b
             m = obs.get
             count, high = int(m["rows"]), m["high"]
             batch = spark.read.schema(source.schema).parquet(staged)
-            run.record(EXTRACTED, cols=cols, count=count)
+            run.record(EXTRACTED, cols=cols, count=count, defer=True)
         else:
             batch = source
-            run.record(EXTRACTED, cols=cols)
+            run.record(EXTRACTED, cols=cols, defer=True)
 
         batch = derive_columns(batch, mapping.partition_strategy)
         if mapping.load_query:
