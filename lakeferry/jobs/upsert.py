@@ -62,22 +62,28 @@ def drop_partitions(spark: SparkSession, target: FileTarget, schema: StructType,
 
 
 def upsert_partitioned(spark: SparkSession, target: FileTarget, batch: DataFrame, keys: Sequence[str],
-                       schema: StructType, moves: bool = False) -> dict:
-    """Merge ``batch`` into the partitions it touches; returns the partition sets used."""
+                       schema: StructType, moves: bool = False, max_listed: int = 100_000) -> dict:
+    """Merge ``batch`` into the partitions it touches; returns the partition sets used.
+
+    Partition sets up to ``max_listed`` tuples become a partition filter on the
+    target scan; larger ones a semi join on the partition columns.
+    """
     pcols = list(target.partition_columns)
     batch = align_to_schema(batch, schema)
-    touched = touched_partitions(batch, pcols)
+    touched = touched_partitions(batch, pcols, max_listed)
     current = target.read(spark, schema)
     rewrite = touched
     emptied: list[tuple] = []
     if moves:
         holders = (current.join(batch.select(*keys).distinct(), list(keys), "left_semi")
                    .select(*pcols).distinct())
-        if touched is None:
+        held = holders.limit(max_listed + 1).collect() if touched is not None else None
+        if touched is None or len(held) > max_listed:
             rewrite = batch.select(*pcols).unionByName(holders).distinct()
         else:
-            rewrite = sorted(set(touched) | {tuple(r) for r in holders.collect()}, key=repr)
-    old = partition_tuple_filter(current, pcols, rewrite if rewrite is not None else batch.select(*pcols))
+            rewrite = sorted(set(touched) | {tuple(r) for r in held}, key=repr)
+    old = partition_tuple_filter(current, pcols, rewrite if rewrite is not None else batch.select(*pcols),
+                                 max_inline=max_listed)
     survivors = key_anti_join(old, batch, keys)
     if moves and not isinstance(rewrite, DataFrame):
         kept = {tuple(r) for r in survivors.select(*pcols).distinct().collect()}
