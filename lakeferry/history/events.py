@@ -86,18 +86,26 @@ class Run:
 
 
 class RunLog:
-    """Append-only run history stored as a Parquet table at ``path``."""
+    """Append-only run history stored as a Parquet table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``archive`` is an optional read-only log (for example one migrated from
+    an older status table) that is read together with the events written
+    here; new events always go to ``path``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, archive: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self.archive = archive.select(*EVENT_COLUMNS) if archive is not None else None
         self._next_id: int | None = None
         self._last_start: dict[int, dt.datetime] = {}
 
     def events(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
+        live = (self.spark.read.schema(EVENT_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path)
+                else None)
+        if self.archive is None:
+            return live if live is not None else self.spark.createDataFrame([], EVENT_SCHEMA)
+        return self.archive if live is None else self.archive.unionByName(live)
 
     def _allocate_id(self) -> int:
         if self._next_id is None:
