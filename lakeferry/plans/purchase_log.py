@@ -38,3 +38,24 @@ def append_target_reconciliation(source: DataFrame, log: DataFrame, watermark, k
     pending = source.where(above).select(key, F.lit(True).alias("pending"))
     return (out.join(pending, key, "left")
             .select(key, "status", F.coalesce("pending", F.lit(False)).alias("pending")))
+
+
+def status_transitions(log: DataFrame, key: str = "id") -> DataFrame:
+    """How purchases move between statuses across the versions the append target holds.
+
+    Versions of a key are its distinct rows in version order; statuses are
+    compared case- and space-insensitively, so ``Completed`` and
+    `` completed `` are one status.  One row per (from, to) pair of
+    consecutive versions with different statuses: how many such steps and how
+    many keys made them.
+    """
+    from pyspark.sql import Window
+
+    versions = log.dropDuplicates().withColumn("_status", F.lower(F.trim("status_id")))
+    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
+    w = Window.partitionBy(key).orderBy(*order)
+    steps = (versions.select(key, F.lag("_status").over(w).alias("from_status"), F.col("_status").alias("to_status"),
+                             F.row_number().over(w).alias("_n"))
+             .where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status"))))
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct(key).alias("purchases"))

@@ -256,3 +256,11 @@ def report_run_failure_model(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return failure_model(lake.table("run_events"), lake.table("table_mappings"))
+
+
+def report_run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return run_reports.run_throughput(Lake(spark, root).table("run_events"))
+
+
+def report_purchase_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return log_checks.status_transitions(Lake(spark, root).table("purchase_log"))

@@ -221,3 +221,23 @@ def batch_size_forecast(events: DataFrame, mappings: DataFrame, alpha: float = 0
         trend.alias("trend_rows"),
         F.round("ewma").cast("bigint").alias("forecast_rows"),
     )
+
+
+def run_throughput(events: DataFrame) -> DataFrame:
+    """Per mapping, rows loaded per second of successful run time.
+
+    One LOADED event per run (repeats count once); runs without a duration
+    are left out of both rows and time, so the rate compares like with like.
+    """
+    per_run = (distinct_events(events)
+               .where((F.col("status") == LOADED) & F.col("duration_ms").isNotNull())
+               .groupBy("replication_id")
+               .agg(F.max("mapping_id").alias("mapping_id"), F.max("duration_ms").alias("duration_ms"),
+                    F.max("replicated_record_count").alias("n")))
+    out = per_run.groupBy("mapping_id").agg(
+        F.count(F.lit(1)).alias("loaded_runs"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        (F.sum("duration_ms") / F.lit(1000.0)).alias("seconds_loaded"),
+    )
+    return out.withColumn("rows_per_second", F.when(F.col("seconds_loaded") > 0,
+                                                     F.col("rows_loaded") / F.col("seconds_loaded")))
