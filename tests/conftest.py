@@ -18,6 +18,7 @@ if ROOT not in sys.path:
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    """A scale folder (sf0.001, sf0.01, sf0.1) or the small odd-rows copy beside them."""
     base = os.environ["TEST_DATA_DIR"]
     return os.path.join(base, scale)
 
