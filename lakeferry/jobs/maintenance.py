@@ -54,6 +54,8 @@ def catch_up(ws: Workspace, mapping: Mapping, max_rows: int = 50_000, moves: boo
         outcomes.append(out)
         if not out.replicated_record_count:
             break
+        if len(outcomes) > 1 and outcomes[-2].replicated_record_count and out.watermark <= outcomes[-2].watermark:
+            raise RuntimeError("catch-up runs stopped advancing the watermark")
     return outcomes
 
 
