@@ -9,7 +9,14 @@ from lakeferry.sources.files import (
     read_partitions,
 )
 from lakeferry.sources.jdbc import JdbcTable, read_jdbc, read_jdbc_query, split_bounds
-from lakeferry.sources.catalog import TableCatalog, DataFrameCatalog, ParquetCatalog, JdbcCatalog
+from lakeferry.sources.catalog import (
+    TableCatalog,
+    DataFrameCatalog,
+    ParquetCatalog,
+    FileSourceCatalog,
+    CatalogByKind,
+    JdbcCatalog,
+)
 
 __all__ = [
     "path_exists",
@@ -25,5 +32,7 @@ __all__ = [
     "TableCatalog",
     "DataFrameCatalog",
     "ParquetCatalog",
+    "FileSourceCatalog",
+    "CatalogByKind",
     "JdbcCatalog",
 ]

@@ -86,12 +86,39 @@ class ParquetCatalog(TableCatalog):
 
 
 class FileSourceCatalog(TableCatalog):
-    """File sources read where the mapping says (``<path>|<format>``), as delivered."""
+    """File sources as delivered: every CSV column is read as text, with a header.
+
+    ``locate`` maps an endpoint to its path; by default the configured
+    ``<path>|<format>`` URL.
+    """
+
+    def __init__(self, spark: SparkSession, locate: Callable[[Endpoint], str] | None = None):
+        super().__init__(spark)
+        self.locate = locate or (lambda ep: ep.url)
+
+    def table(self, endpoint: Endpoint) -> DataFrame:
+        path = self.locate(endpoint)
+        if not path_exists(self.spark, path):
+            raise MissingTable(path)
+        return read_text_source(self.spark, path, endpoint.fmt or "csv")
+
+
+class CatalogByKind(TableCatalog):
+    """Database endpoints from one catalog, file endpoints from another."""
+
+    def __init__(self, spark: SparkSession, databases: TableCatalog, files: TableCatalog):
+        super().__init__(spark)
+        self.databases = databases
+        self.files = files
+
+    def _pick(self, endpoint: Endpoint) -> TableCatalog:
+        return self.files if endpoint.is_files else self.databases
 
     def table(self, endpoint: Endpoint) -> DataFrame:
-        if not path_exists(self.spark, endpoint.url):
-            raise MissingTable(endpoint.url)
-        return read_text_source(self.spark, endpoint.url, endpoint.fmt or "csv")
+        return self._pick(endpoint).table(endpoint)
+
+    def query(self, endpoint: Endpoint, sql: str) -> DataFrame:
+        return self._pick(endpoint).query(endpoint, sql)
 
 
 class JdbcCatalog(TableCatalog):

@@ -87,8 +87,12 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType | st
 
 
 def read_text_source(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """A file source as delivered: header on, and every CSV column read as text."""
-    return spark.read.format(fmt).option("header", "true").load(path)
+    """A file source as delivered: header on, and every CSV column read as text.
+
+    CSV is read with the same quoting, NULL marker and multi-line rules the
+    sinks write with, and without type inference.
+    """
+    return spark.read.format(fmt).options(**read_options(fmt)).load(path)
 
 
 def csv_inferred_scan(spark: SparkSession, paths: Sequence[str], base_path: str | None = None,
