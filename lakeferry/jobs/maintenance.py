@@ -50,7 +50,7 @@ def catch_up(ws: Workspace, mapping: Mapping, max_rows: int = 50_000, moves: boo
     until a run finds nothing pending."""
     outcomes = []
     for _ in range(max_runs):
-        out = run_mapping(ws, mapping, moves=moves, limit_rows=bounded_batch(mapping.cdc_column, max_rows))
+        out = run_mapping(ws, mapping, moves=moves, adjust_batch=bounded_batch(mapping.cdc_column, max_rows))
         outcomes.append(out)
         if not out.replicated_record_count:
             break

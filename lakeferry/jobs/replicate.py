@@ -112,15 +112,16 @@ def _observed(df: DataFrame, cdc_column: str) -> tuple[DataFrame, Observation]:
 
 
 def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: bool | None = None,
-                limit_rows: Callable[[DataFrame], DataFrame] | None = None,
+                adjust_batch: Callable[[DataFrame], DataFrame] | None = None,
                 after_write: Callable[[], None] | None = None,
                 target_schema=None) -> RunOutcome:
     """Run one mapping once and record it.
 
     ``full`` forces a full load (first runs); ``moves`` makes an upsert also
-    remove batch keys from other partitions; ``limit_rows`` bounds the batch
-    (bounded catch-up runs); ``after_write`` is called between the data write
-    and the LOADED record.  Raises ``Rejected`` before any run is opened when
+    remove batch keys from other partitions; ``adjust_batch`` is applied to
+    the extracted rows before they are staged (bounding a catch-up run,
+    casting to declared types); ``after_write`` is called between the data
+    write and the LOADED record.  Raises ``Rejected`` before any run is opened when
     the configuration cannot run; any failure after that is recorded as
     FAILED, keeps the old watermark, and is raised again.
     """
@@ -139,8 +140,8 @@ def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: b
         source = extract_batch(ws, mapping, watermark if incremental else None, incremental)
         if mapping.engine_query:
             source = sql_over_batch(source, mapping.engine_query)
-        if limit_rows is not None:
-            source = limit_rows(source)
+        if adjust_batch is not None:
+            source = adjust_batch(source)
         cols = list(source.columns)
         target = ws.target(mapping)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lakeferry.history.events import FAILED, LOADED
 from lakeferry.jobs.bootstrap import bootstrap_mapping
 from lakeferry.jobs.context import Rejected, RunOutcome, SourceMissing, Workspace
-from lakeferry.jobs.replicate import run_mapping
+from lakeferry.jobs.replicate import run_mapping, validate_mapping
 from lakeferry.spec import load_mappings
 
 REJECTED = "REJECTED"
@@ -26,8 +26,6 @@ def replicate_all(ws: Workspace, mappings: DataFrame | None = None) -> DataFrame
             if mapping.is_ever_success:
                 outcomes.append(run_mapping(ws, mapping))
             else:
-                from lakeferry.jobs.replicate import validate_mapping
-
                 reason = validate_mapping(ws, mapping, None)
                 if reason:
                     raise Rejected(reason)

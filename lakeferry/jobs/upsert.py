@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeferry.operators.merge import align_to_schema, key_anti_join, partition_tuple_filter, touched_partitions
-from lakeferry.sinks.files import FileTarget
+from lakeferry.sinks.files import FileTarget, replace_table
 
 
 def _sql_literal(v) -> str:
@@ -101,6 +101,4 @@ def upsert_unpartitioned(spark: SparkSession, target: FileTarget, batch: DataFra
     batch = align_to_schema(batch, schema)
     current = target.read(spark, schema)
     merged = key_anti_join(current, batch, keys).unionByName(batch)
-    from lakeferry.sinks.files import replace_table
-
     return replace_table(spark, merged, target.path, target.fmt, (), tag)
