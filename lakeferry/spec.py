@@ -8,7 +8,7 @@ held out of ``repr`` so a mapping can be logged safely.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 FULL, APPEND, UPSERT = "F", "I", "U"
@@ -118,8 +118,6 @@ class Mapping:
         )
 
     def with_changes(self, **changes: Any) -> "Mapping":
-        from dataclasses import replace
-
         return replace(self, **changes)
 
 
