@@ -13,5 +13,5 @@ SELECT w.mapping_id, w.watermark,
        (SELECT count(*) FROM src WHERE src.name = w.source_object_name AND updated_at IS NOT NULL
           AND (w.watermark IS NULL OR updated_at > w.watermark))::BIGINT AS pending_rows,
        CASE WHEN w.watermark IS NULL OR (SELECT max(updated_at) FROM src WHERE src.name = w.source_object_name) IS NULL THEN NULL
-            ELSE greatest(0, date_diff('second', w.watermark, (SELECT max(updated_at) FROM src WHERE src.name = w.source_object_name))) END::BIGINT AS lag_seconds
+            ELSE greatest(0, trunc((epoch_us((SELECT max(updated_at) FROM src WHERE src.name = w.source_object_name)) - epoch_us(w.watermark)) / 1000000)) END::BIGINT AS lag_seconds
 FROM w
