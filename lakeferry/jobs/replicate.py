@@ -85,9 +85,7 @@ def extract_batch(ws: Workspace, mapping: Mapping, watermark, incremental: bool)
         raise SourceMissing(mapping.source.object_name) from exc
     if mapping.source_query:
         if incremental:
-            dialect = ws.catalog.dialect
-            if dialect == "jdbc":
-                dialect = "mysql" if (mapping.source.url or "").startswith("jdbc:mysql") else "standard"
+            dialect = ws.catalog.dialect_for(mapping.source)
             dtype = table.schema[mapping.cdc_column].dataType if mapping.cdc_column in table.columns else None
             if isinstance(dtype, StringType):
                 cond = "1=1"

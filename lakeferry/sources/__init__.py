@@ -15,6 +15,7 @@ from lakeferry.sources.catalog import (
     ParquetCatalog,
     FileSourceCatalog,
     CatalogByKind,
+    EndpointCatalog,
     JdbcCatalog,
 )
 
@@ -34,5 +35,6 @@ __all__ = [
     "ParquetCatalog",
     "FileSourceCatalog",
     "CatalogByKind",
+    "EndpointCatalog",
     "JdbcCatalog",
 ]

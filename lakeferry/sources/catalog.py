@@ -34,6 +34,12 @@ class TableCatalog:
     def table(self, endpoint: Endpoint) -> DataFrame:
         raise NotImplementedError
 
+    def dialect_for(self, endpoint: Endpoint) -> str:
+        """How SQL text sent to this source must write literals: spark, mysql or standard."""
+        if self.dialect == "jdbc":
+            return "mysql" if (endpoint.url or "").startswith("jdbc:mysql") else "standard"
+        return self.dialect
+
     def exists(self, endpoint: Endpoint) -> bool:
         try:
             self.table(endpoint)
@@ -120,6 +126,9 @@ class CatalogByKind(TableCatalog):
     def query(self, endpoint: Endpoint, sql: str) -> DataFrame:
         return self._pick(endpoint).query(endpoint, sql)
 
+    def dialect_for(self, endpoint: Endpoint) -> str:
+        return self._pick(endpoint).dialect_for(endpoint)
+
 
 class JdbcCatalog(TableCatalog):
     """Database sources: reads run in parallel key ranges, source SQL runs in the database."""
@@ -141,3 +150,38 @@ class JdbcCatalog(TableCatalog):
 
     def query(self, endpoint: Endpoint, sql: str) -> DataFrame:
         return read_jdbc_query(self.spark, self.db, sql, self.split_column, self.num_partitions)
+
+
+class EndpointCatalog(TableCatalog):
+    """Each source read where its mapping says: a database through JDBC with the endpoint's own
+    URL and login (in parallel key ranges over ``split_column``), or files as delivered."""
+
+    def __init__(self, spark: SparkSession, split_column: str | None = None, num_partitions: int = 1,
+                 fetch_size: int = 10_000):
+        super().__init__(spark)
+        self.split_column = split_column
+        self.num_partitions = num_partitions
+        self.fetch_size = fetch_size
+        self.files = FileSourceCatalog(spark)
+
+    def _jdbc(self, endpoint: Endpoint) -> JdbcCatalog:
+        db = JdbcTable(endpoint.url, endpoint.user, endpoint.password, fetch_size=self.fetch_size)
+        return JdbcCatalog(self.spark, db, self.split_column, self.num_partitions)
+
+    def table(self, endpoint: Endpoint) -> DataFrame:
+        return self.files.table(endpoint) if endpoint.is_files else self._jdbc(endpoint).table(endpoint)
+
+    def query(self, endpoint: Endpoint, sql: str) -> DataFrame:
+        return self.files.query(endpoint, sql) if endpoint.is_files else self._jdbc(endpoint).query(endpoint, sql)
+
+    def dialect_for(self, endpoint: Endpoint) -> str:
+        return self.files.dialect_for(endpoint) if endpoint.is_files else self._jdbc(endpoint).dialect_for(endpoint)
+
+    def exists(self, endpoint: Endpoint) -> bool:
+        if endpoint.is_files:
+            return self.files.exists(endpoint)
+        try:
+            self._jdbc(endpoint).table(endpoint).schema
+        except Exception:
+            return False
+        return True

@@ -29,3 +29,15 @@ def test_mapping_repr_has_no_password():
     assert m.partition_columns == ["pt"]
     assert sorted(m.secrets()) == ["made-up-secret", "made-up-secret-2"]
     assert Endpoint.parse("mysql", "jdbc:mysql://h|x", None, "t", None, None, None).fmt is None
+
+
+def test_literals_follow_each_source(spark):
+    from lakeferry.sources.catalog import CatalogByKind, EndpointCatalog, ParquetCatalog
+
+    mysql = Endpoint("mysql", "jdbc:mysql://db.example.invalid", "app", "users")
+    other = Endpoint("mysql", "jdbc:postgresql://db.example.invalid", "app", "users")
+    files = Endpoint("file_system", "/drop/users.csv", None, "users", fmt="csv")
+    catalog = EndpointCatalog(spark)
+    assert [catalog.dialect_for(e) for e in (mysql, other, files)] == ["mysql", "standard", "spark"]
+    routed = CatalogByKind(spark, databases=catalog, files=ParquetCatalog(spark, "/nowhere"))
+    assert [routed.dialect_for(e) for e in (mysql, files)] == ["mysql", "spark"]
