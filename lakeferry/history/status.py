@@ -64,6 +64,6 @@ def resume_watermark(events: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def watermark_for(events: DataFrame, mappings: DataFrame, mapping_id: int) -> dt.datetime | None:
     """The resumed watermark of one mapping, as a value for a typed filter."""
-    row = (resume_watermark(events, mappings.where(F.col("mapping_id") == mapping_id))
-           .select("watermark").first())
+    mine = F.col("mapping_id") == mapping_id
+    row = resume_watermark(events.where(mine), mappings.where(mine)).select("watermark").first()
     return None if row is None else row[0]
