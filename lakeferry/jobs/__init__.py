@@ -3,7 +3,9 @@
 from lakeferry.jobs.context import Workspace, RunOutcome, Rejected, SourceMissing
 from lakeferry.jobs.replicate import run_mapping, extract_batch, validate_mapping
 from lakeferry.jobs.upsert import upsert_partitioned, upsert_unpartitioned, drop_partitions
-from lakeferry.jobs.bootstrap import bootstrap_mapping, trial_sample, verify_copy, mark_established
+from lakeferry.jobs.bootstrap import TrialNotVerified, bootstrap_mapping, trial_sample, verify_copy, mark_established
+from lakeferry.jobs.file_drop import load_file_drop
+from lakeferry.jobs.retry import retry_failed
 from lakeferry.jobs.replicate_all import replicate_all
 from lakeferry.jobs.maintenance import compact_latest, catch_up, monthly_backfill, repair_partitions
 
@@ -18,7 +20,10 @@ __all__ = [
     "upsert_partitioned",
     "upsert_unpartitioned",
     "drop_partitions",
+    "TrialNotVerified",
     "bootstrap_mapping",
+    "load_file_drop",
+    "retry_failed",
     "trial_sample",
     "verify_copy",
     "mark_established",
