@@ -165,3 +165,23 @@ def test_failure_is_recorded_and_keeps_watermark(spark, scratch_dir):
     state = run_status_current(history).first()
     assert state.status == "FAILED"
     assert history.where("status = 'LOADED'").count() == 0
+
+
+def test_unverified_trial_stops_the_first_run(spark, scratch_dir, monkeypatch):
+    import lakeferry.jobs.bootstrap as bootstrap
+
+    m = mapping(mode="F").with_changes(is_ever_success=False)
+    ws = workspace(spark, scratch_dir, frame(spark, SOURCE), m)
+
+    original = bootstrap.verify_copy
+
+    def damaged(sample, copy):
+        # Stands for a trial copy that lost one row.
+        return original(sample, copy.limit(max(copy.count() - 1, 0)))
+
+    monkeypatch.setattr(bootstrap, "verify_copy", damaged)
+    with pytest.raises(bootstrap.TrialNotVerified):
+        bootstrap.bootstrap_mapping(ws, m)
+    history = spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(scratch_dir, "history"))
+    assert [r.status for r in run_status_current(history).collect()] == ["FAILED"]
+    assert ws.target(m).read(spark, spark.createDataFrame([], TARGET_SCHEMA).schema).count() == 0
