@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeferry.llm.words import Words, mix, phrase_hashes, row_slices, split_words, text_buffers
 
@@ -193,5 +194,5 @@ def remove_repeated_passages(
     )
     found = repeated_windows(named.where("id is not null").select("id", "version", "text"), window, cells=cells)
     joined = named.join(found, ["id", "version"], "left")
-    schema = f"row {named.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept string"
+    schema = T.StructType([named.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.select("text", "at", "row").mapInArrow(lambda b: _cut(b, window, spacing), schema)

@@ -104,13 +104,14 @@ def phrase_hashes(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, n
     return _span_hashes(values, first, first + size, None), first
 
 
-def row_slices(batch: pa.RecordBatch, text: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about `most` bytes of text, one row at least."""
+def row_slices(batch: pa.RecordBatch, text: int, most: int = 4 << 20, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most `rows` rows with about `most` bytes of text, one row at least."""
     if not batch.num_rows:
         return
     _, offsets = text_buffers(batch.column(text))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+        to = min(to, at + rows)
         yield batch.slice(at, to - at)
         at = to
