@@ -115,3 +115,9 @@ def row_slices(batch: pa.RecordBatch, text: int, most: int = 4 << 20, rows: int
         to = min(to, at + rows)
         yield batch.slice(at, to - at)
         at = to
+
+
+def byte_hashes(column: pa.Array) -> np.ndarray:
+    """A hash of each value of a text column as a whole."""
+    data, offsets = text_buffers(column)
+    return mix(_span_hashes(data, offsets[:-1], offsets[1:], _BYTE_VALUES) + np.diff(offsets).astype(np.uint64))
