@@ -67,7 +67,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     credentials have a value that at most or more than `most_owners` owners
     use, across all their repositories; repositories, the largest number of
     repositories that one of them is in; base_spans and spans, as text without
-    and with the repeats; and found, the same spans as an array of structs.
+    and with the repeats; found, the same spans as an array of structs; and version, a hash of the text.
     A null or empty text has no credentials.  Rows without an owner or a
     repository count as those of one unnamed owner or repository.
     """
@@ -75,10 +75,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col(text_col).alias("text"),
         F.monotonically_increasing_id().alias("row"),
         F.col(id_col).cast("long").alias("id"),
+        F.xxhash64(text_col).alias("version"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
     ).mapInArrow(
-        _find, "row long, id long, owner string, repository string, found array<struct<start:long, kind:int, end:long, value:long>>"
+        _find, "row long, id long, version long, owner string, repository string, found array<struct<start:long, kind:int, end:long, value:long>>"
     ).checkpoint()
 
     uses = scanned.select("row", "owner", "repository", F.explode("found").alias("use")).select("row", "owner", "repository", "use.*")
@@ -93,7 +94,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.count(F.when((F.col("kind") < 3) & (F.col("owners") > most_owners), 1)).alias("n_example"),
         F.max("repositories").alias("repositories"),
     )
-    joined = scanned.select("row", "id").join(per_row, "row", "left").withColumn("all", F.expr("coalesce(all, array())"))
+    joined = scanned.select("row", "id", "version").join(per_row, "row", "left").withColumn("all", F.expr("coalesce(all, array())"))
     # A repeat is bare only where no named credential covers it.
     base = F.filter("all", lambda s: s["kind"] < 3)
     bare = F.filter("all", lambda s: (s["kind"] == 3) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
@@ -102,5 +103,31 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return joined.select(
         "id", *(c.alias(name) for name, c in number.items()),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example", "repositories")),
-        _listed(F.col("base")).alias("base_spans"), _listed(F.col("found")).alias("spans"), "found",
+        _listed(F.col("base")).alias("base_spans"), _listed(F.col("found")).alias("spans"), "found", "version",
     )
+
+
+def _blank(batches: Iterator[pa.RecordBatch], mark: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for k, spans in enumerate(batch.column(1).to_pylist()):
+            kept, at = [], 0
+            for span in spans or []:
+                if span["end"] > at:
+                    kept += [texts[k][at : max(at, span["start"])], mark] if span["start"] >= at else []
+                    at = span["end"]
+            texts[k] = "".join(kept) + texts[k][at:] if kept else texts[k]
+        yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(texts, pa.string())], names=["row", "redacted"])
+
+
+def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]", **columns: str) -> DataFrame:
+    """Replace every credential that find_secrets lists by a mark.
+
+    Returns `row`, a struct of the columns of docs, and `redacted`; a null text
+    stays null.  `columns` go to find_secrets.
+    """
+    found = find_secrets(docs, id_col, text_col, **columns).where("size(found) > 0").dropDuplicates(["id", "version"])
+    found = found.select(F.col("id").alias("f_id"), F.col("version").alias("f_version"), "found")
+    named = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"))
+    joined = named.join(found, F.col("id").eqNullSafe(F.col("f_id")) & (F.col("version") == F.col("f_version")), "left")
+    return joined.select("text", "found", "row").mapInArrow(lambda b: _blank(b, mark), named.select("row").schema.add("redacted", "string"))
