@@ -103,10 +103,11 @@ def _repeated_cells(texts: DataFrame, window: int, phrase: int, cells: int) -> n
     return bits
 
 
-def repeated_windows(texts: DataFrame, window: int = 13, phrase: int = 5, cells: int = 1 << 28) -> DataFrame:
+def repeated_windows(texts: DataFrame, window: int = 13, phrase: int = 5, cells: int = 1 << 27) -> DataFrame:
     """Find windows whose words also start in a document with a smaller id.
 
-    texts has `id` (long), `version` (long, a hash of the text) and `text`.
+    texts has `id` (long), `version` (long, a hash of the text below 2**31) and
+    `text`.  Windows are told apart by hashes of 64 bits.
     Returns `id`, `version` and `at`, the indexes of the first words of the
     repeated windows, a row for each document that has any.  `cells` is the
     width of each of the sketch's two rows, a power of two of at least 2**20;
@@ -129,16 +130,15 @@ def repeated_windows(texts: DataFrame, window: int = 13, phrase: int = 5, cells:
                     continue
                 row = np.searchsorted(words.offsets, starts, side="right") - 1
                 ids, versions = (np.asarray(rows.column(k))[row] for k in (1, 2))
-                one, two = (phrase_hashes(words, window, seed)[0][keep].view(np.int64) for seed in (0, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (one, two, ids, versions, (starts - words.offsets[row]).astype(np.int32))],
-                    ["one", "two", "id", "version", "at"],
-                )
+                hashes = phrase_hashes(words, window)[0][keep].view(np.int64)
+                places = versions << 32 | starts - words.offsets[row]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, ids, places)], names=["words", "id", "place"])
 
-    found = texts.select("text", "id", "version").mapInArrow(maybe_repeated, "one long, two long, id long, version long, at int")
-    first = found.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first")
-    later = found.join(first, ["one", "two"]).where("id > first")
-    return later.groupBy("id", "version").agg(F.collect_set("at").alias("at"))
+    # Few and narrow columns: these rows are most of what is shuffled besides the texts.
+    found = texts.select("text", "id", "version").mapInArrow(maybe_repeated, "words long, id long, place long")
+    first = found.groupBy("words").agg(F.min("id").alias("first"))
+    later = found.join(first, "words").where("id > first")
+    return later.groupBy("id", F.expr("shiftright(place, 32)").alias("version")).agg(F.collect_set(F.expr("cast(place & 4294967295 as int)")).alias("at"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, spacing: bool) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, spacing: bool) -> Itera
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, spacing: bool = False, cells: int = 1 << 28
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, spacing: bool = False, cells: int = 1 << 27
 ) -> DataFrame:
     """Remove each word covered by a window of words that also starts in a document with a smaller id.
 
@@ -190,7 +190,7 @@ def remove_repeated_passages(
     Texts shorter than a window are kept whole.
     """
     named = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
+        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.pmod(F.xxhash64(text_col), F.lit(2**31 - 1)).alias("version"), F.col(text_col).alias("text")
     )
     found = repeated_windows(named.where("id is not null").select("id", "version", "text"), window, cells=cells)
     joined = named.join(found, ["id", "version"], "left")
