@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from lakeferry.llm.words import Words, mix, phrase_hashes, row_slices, split_words, text_buffers
 
-_SLICE_BITS = 20
+_SLICE_BITS = 16
 _ROWS = 2
 
 
@@ -54,7 +54,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], window: int, phrase: int, cells:
         kept = np.repeat(found, np.minimum(counts, 2))
         part = kept >> _SLICE_BITS
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        inner = (kept & ((1 << _SLICE_BITS) - 1)).astype(np.uint32)
+        inner = (kept & ((1 << _SLICE_BITS) - 1)).astype(np.uint16)
         blobs = [x.tobytes() for x in np.split(inner, cuts[1:])] if len(kept) else []
         return pa.RecordBatch.from_arrays([pa.array(part[cuts], pa.int32()), pa.array(blobs, pa.binary())], ["slice", "cells"])
 
@@ -86,7 +86,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield emit(at, counts)
                 counts[:] = 0
             at = part
-            found, n = np.unique(np.frombuffer(blob.as_buffer(), dtype=np.uint32), return_counts=True)
+            found, n = np.unique(np.frombuffer(blob.as_buffer(), dtype=np.uint16), return_counts=True)
             counts[found] = np.minimum(counts[found] + n, 2)
     if at is not None:
         yield emit(at, counts)
@@ -110,7 +110,7 @@ def repeated_windows(texts: DataFrame, window: int = 13, phrase: int = 5, cells:
     `text`.  Windows are told apart by hashes of 64 bits.
     Returns `id`, `version` and `at`, the indexes of the first words of the
     repeated windows, a row for each document that has any.  `cells` is the
-    width of each of the sketch's two rows, a power of two of at least 2**20;
+    width of each of the sketch's two rows, a power of two of at least 2**16;
     cells / 4 bytes are broadcast.  A corpus with many more phrases than cells
     gets the same result, but groups more windows exactly.
     """
@@ -193,6 +193,7 @@ def remove_repeated_passages(
         F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.pmod(F.xxhash64(text_col), F.lit(2**31 - 1)).alias("version"), F.col(text_col).alias("text")
     )
     found = repeated_windows(named.where("id is not null").select("id", "version", "text"), window, cells=cells)
-    joined = named.join(found, ["id", "version"], "left")
+    # The text moves once, inside its row.
+    joined = named.drop("text").join(found, ["id", "version"], "left").withColumn("text", F.col("row").getField(text_col))
     schema = T.StructType([named.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.select("text", "at", "row").mapInArrow(lambda b: _cut(b, window, spacing), schema)

@@ -128,6 +128,6 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = find_secrets(docs, id_col, text_col, **columns).where("size(found) > 0").dropDuplicates(["id", "version"])
     found = found.select(F.col("id").alias("f_id"), F.col("version").alias("f_version"), "found")
-    named = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"))
+    named = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"))
     joined = named.join(found, F.col("id").eqNullSafe(F.col("f_id")) & (F.col("version") == F.col("f_version")), "left")
-    return joined.select("text", "found", "row").mapInArrow(lambda b: _blank(b, mark), named.select("row").schema.add("redacted", "string"))
+    return joined.select(F.col("row").getField(text_col).alias("text"), "found", "row").mapInArrow(lambda b: _blank(b, mark), named.select("row").schema.add("redacted", "string"))
