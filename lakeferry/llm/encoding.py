@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import json
-import re
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
-_MOST_KNOWN = 1_000_000
+from lakeferry.llm.words import text_buffers
+
+_MOST_KNOWN = 600_000
+
+#: Byte-level vocabularies write a byte as the character of that number if it is printable, and the others, in order, from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = dict(zip(sorted({*range(256)} - _PRINTABLE), range(256, 512), strict=False))
 
 
 class ColumnEncoder:
@@ -26,58 +32,48 @@ class ColumnEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
-        self.by_word = bool(suffix)
+        self.by_word = bool(json.loads(vocabulary)["model"].get("end_of_word_suffix"))
+        #: Whether case, and a space before closing punctuation, make no difference.
+        self.folds = self.by_word and self._encode_all(["Ab, é"]) == self._encode_all(["ab , é"]) and [self._letters("é")] == self._encode_all(["é"])
         self.known: dict[str, bytes] = {}
-        if suffix:
-            vocab = self.tokenizer.get_vocab(with_added_tokens=False)
-            self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
-            self.ends_word[[i for t, i in vocab.items() if t.endswith(suffix)]] = True
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Encode words of letters only in one call; each ends at its first word-ending token."""
-        ids = np.frombuffer(self._encode_all([" ".join(words)])[0], dtype=np.uint32)
-        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-        if len(ends) != len(words):
-            return self._encode_all(words)
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of small letters, which needs no normalising."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; a word of letters with closing punctuation is two known parts."""
+        """Remember the ids of new words."""
         if len(self.known) > _MOST_KNOWN:
             self.known.clear()
-        parts, whole = {}, []
         for word in words:
-            m = _PLAIN.fullmatch(word)
-            if m and m[1].isalpha() and m[1].lower().isalpha():
-                parts[word] = (m[1].lower() if m[1].isascii() else m[1], m[2])
-            else:
-                whole.append(word)
-        letters = [w for w in {a for a, _ in parts.values()} if w not in self.known]
-        for at in range(0, len(letters), 2000):
-            some = letters[at : at + 2000]
-            self.known.update(zip(some, self._encode_letters(some), strict=True))
-        whole += [w for w in {b for _, b in parts.values()} if w not in self.known]
-        self.known.update(zip(whole, self._encode_all(whole), strict=True))
-        for word, (a, b) in parts.items():
-            self.known[word] = self.known[a] + self.known[b]
+            if self.folds and word.isalpha() and word.islower() and (word.isascii() or is_normalized("NFC", word)):
+                self.known[word] = self._letters(word)
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, self._encode_all(rest), strict=True))
+
+    def _fold(self, column: pa.Array) -> pa.Array:
+        """Make fewer distinct words of the same texts, unless one may name a special token, whose case counts."""
+        if pc.any(pc.match_substring(column, "<|")).as_py():
+            return column
+        return pc.replace_substring_regex(pc.ascii_lower(column), r"(\p{Ll})([.,;:!?]+)(\s|$)", r"\1 \2\3")
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column, row after row, and the offset of each row's first id.  Null counts as empty."""
-        if isinstance(column, pa.ChunkedArray):
-            column = column.combine_chunks()
-        column = pc.fill_null(column.cast(pa.large_string()), "")
+        data, offsets = text_buffers(column)
+        column = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
         if self.by_word:
-            words = pc.ascii_split_whitespace(column)
+            words = pc.ascii_split_whitespace(self._fold(column) if self.folds else column)
             rows = np.asarray(words.offsets)
             coded = words.flatten().dictionary_encode()
-            values, which = coded.dictionary.to_pylist(), np.asarray(coded.indices)
-            self._learn([w for w in values if w not in self.known])
-            found = [self.known[w] for w in values]
+            values, which = coded.dictionary.to_numpy(zero_copy_only=False), np.asarray(coded.indices)
+            found = list(map(self.known.get, values))
+            if new := [w for w, ids in zip(values, found, strict=True) if ids is None]:
+                self._learn(new)
+                found = [self.known[w] if ids is None else ids for w, ids in zip(values, found, strict=True)]
         else:
             found = self._encode_all(column.to_pylist())
             rows, which = np.arange(len(found) + 1), np.arange(len(found))

@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = column_encoder(vocabulary)
         for batch in batches:
-            for rows in row_slices(batch, 1):
+            for rows in row_slices(batch, 1, most=2 << 20):
                 ids, offsets = with_end(*encoder.encode(rows.column(1)), end_id)
                 block = write_block(np.asarray(rows.column(0)), offsets, ids)
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
