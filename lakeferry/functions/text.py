@@ -9,6 +9,8 @@ is never silently read as a different one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,14 @@ def digits_only(c: Column | str) -> Column:
     c = _col(c)
     t = F.trim(c)
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+
+
+def typed_literal(value, dtype) -> Column:
+    """A Python value as a literal of a column's type.
+
+    Dates and times go through their text: a Python datetime would otherwise
+    be read in the host's time zone instead of the session's.
+    """
+    if isinstance(value, (dt.date, dt.datetime)):
+        value = str(value)
+    return F.lit(value).cast(dtype)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.derive import derive_columns
+from lakeferry.functions.text import typed_literal
 from lakeferry.history.events import EXTRACTED, EXTRACTION_START, FAILED, LOADED, TRANSFORMED
 from lakeferry.history.status import watermark_for
 from lakeferry.jobs.context import RunOutcome, Workspace
@@ -39,7 +40,7 @@ def bounded_batch(column: str, max_rows: int) -> Callable[[DataFrame], DataFrame
 
     def limit(df: DataFrame) -> DataFrame:
         bound = df.select(column).orderBy(column).limit(max_rows).agg(F.max(column)).first()[0]
-        return df if bound is None else df.where(F.col(column) <= F.lit(bound))
+        return df if bound is None else df.where(F.col(column) <= typed_literal(bound, df.schema[column].dataType))
 
     return limit
 
@@ -47,16 +48,16 @@ def bounded_batch(column: str, max_rows: int) -> Callable[[DataFrame], DataFrame
 def catch_up(ws: Workspace, mapping: Mapping, max_rows: int = 50_000, moves: bool = True,
              max_runs: int = 10_000) -> list[RunOutcome]:
     """Repeat bounded runs, each resuming from the watermark the previous one recorded,
-    until a run finds nothing pending."""
+    until a run finds nothing pending.  Raises RuntimeError if ``max_runs`` runs do not get there."""
     outcomes = []
     for _ in range(max_runs):
         out = run_mapping(ws, mapping, moves=moves, adjust_batch=bounded_batch(mapping.cdc_column, max_rows))
         outcomes.append(out)
         if not out.replicated_record_count:
-            break
+            return outcomes
         if len(outcomes) > 1 and outcomes[-2].replicated_record_count and out.watermark <= outcomes[-2].watermark:
             raise RuntimeError("catch-up runs stopped advancing the watermark")
-    return outcomes
+    raise RuntimeError(f"rows are still pending after {max_runs} runs")
 
 
 PROGRESS_SCHEMA = "month STRING, rows BIGINT, finished_at TIMESTAMP_NTZ"
@@ -86,8 +87,8 @@ def monthly_backfill(spark: SparkSession, source: DataFrame, time_column: str, t
             break
         start = dt.datetime.strptime(month + "-01", "%Y-%m-%d")
         end = (start + dt.timedelta(days=32)).replace(day=1)
-        part = (source.where((F.col(time_column) >= F.lit(start).cast("timestamp_ntz"))
-                             & (F.col(time_column) < F.lit(end).cast("timestamp_ntz")))
+        part = (source.where((F.col(time_column) >= typed_literal(start, "timestamp_ntz"))
+                             & (F.col(time_column) < typed_literal(end, "timestamp_ntz")))
                 .withColumn(pcol, F.date_format(time_column, "yyyy-MM")))
         obs = Observation()
         part = part.observe(obs, F.count(F.lit(1)).alias("rows"))

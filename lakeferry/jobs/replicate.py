@@ -32,6 +32,7 @@ from lakeferry.history.status import watermark_for
 from lakeferry.jobs.context import Rejected, RunOutcome, SourceMissing, Workspace
 from lakeferry.jobs.upsert import upsert_partitioned, upsert_unpartitioned
 from lakeferry.operators.incremental import condition_sql, fill_condition, incremental_filter, typed_change_column
+from lakeferry.operators.merge import align_to_schema
 from lakeferry.operators.transform import sql_over_batch
 from lakeferry.sinks.files import FileTarget
 from lakeferry.sources.catalog import MissingTable
@@ -193,10 +194,10 @@ def _load(ws: Workspace, mapping: Mapping, target, batch: DataFrame, moves: bool
         else:
             target.overwrite(batch)
         return
+    schema = target_schema or (target.merged_schema(spark, batch.schema) if isinstance(target, FileTarget) else batch.schema)
     if mode == APPEND:
-        target.append(batch)
+        target.append(align_to_schema(batch, schema))
         return
-    schema = target_schema or batch.schema
     keys = mapping.keys
     if isinstance(target, FileTarget) and target.partition_columns:
         upsert_partitioned(spark, target, batch, keys, schema, moves=moves)

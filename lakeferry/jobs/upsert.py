@@ -17,7 +17,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from lakeferry.operators.merge import align_to_schema, key_anti_join, partition_tuple_filter, touched_partitions
 from lakeferry.sinks.files import FileTarget, replace_table
@@ -62,34 +63,29 @@ def drop_partitions(spark: SparkSession, target: FileTarget, schema: StructType,
 
 
 def upsert_partitioned(spark: SparkSession, target: FileTarget, batch: DataFrame, keys: Sequence[str],
-                       schema: StructType, moves: bool = False, max_listed: int = 100_000) -> dict:
+                       schema: StructType, moves: bool = False) -> dict:
     """Merge ``batch`` into the partitions it touches; returns the partition sets used.
 
-    Partition sets up to ``max_listed`` tuples become a partition filter on the
-    target scan; larger ones a semi join on the partition columns.
+    A file table keeps an empty text partition value as NULL, so it counts as
+    NULL from the start.
     """
     pcols = list(target.partition_columns)
     batch = align_to_schema(batch, schema)
-    touched = touched_partitions(batch, pcols, max_listed)
+    for c in pcols:
+        if isinstance(schema[c].dataType, StringType):
+            batch = batch.withColumn(c, F.nullif(F.col(c), F.lit("")))
+    touched = touched_partitions(batch, pcols)
     current = target.read(spark, schema)
     rewrite = touched
     emptied: list[tuple] = []
     if moves:
-        holders = (current.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-                   .select(*pcols).distinct())
-        held = holders.limit(max_listed + 1).collect() if touched is not None else None
-        if touched is None or len(held) > max_listed:
-            rewrite = batch.select(*pcols).unionByName(holders).distinct()
-        else:
-            rewrite = sorted(set(touched) | {tuple(r) for r in held}, key=repr)
-    old = partition_tuple_filter(current, pcols, rewrite if rewrite is not None else batch.select(*pcols),
-                                 max_inline=max_listed)
-    survivors = key_anti_join(old, batch, keys)
-    if moves and not isinstance(rewrite, DataFrame):
-        kept = {tuple(r) for r in survivors.select(*pcols).distinct().collect()}
-        emptied = [t for t in rewrite if t not in kept and t not in set(touched or [])]
-    merged = survivors.unionByName(batch)
-    target.overwrite_partitions(merged)
+        holders = current.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+        rewrite = list({*touched, *touched_partitions(holders, pcols)})
+    survivors = key_anti_join(partition_tuple_filter(current, pcols, rewrite), batch, keys)
+    if moves:
+        kept = {*touched, *touched_partitions(survivors, pcols)}
+        emptied = [t for t in rewrite if t not in kept]
+    target.overwrite_partitions(survivors.unionByName(batch))
     if emptied:
         drop_partitions(spark, target, schema, emptied)
     return {"touched": touched, "emptied": emptied}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from lakeferry.functions.text import STRICT_DATE_PATTERN, WATERMARK_PATTERN, parse_strict_date, parse_watermark_text
+from lakeferry.functions.text import STRICT_DATE_PATTERN, WATERMARK_PATTERN, parse_strict_date, parse_watermark_text, typed_literal
 
 
 def typed_change_column(df: DataFrame, column: str) -> Column:
@@ -36,9 +36,9 @@ def incremental_filter(df: DataFrame, column: str, watermark) -> DataFrame:
         return df.where(value.isNotNull())
     dtype = df.schema[column].dataType
     if isinstance(dtype, StringType):
-        bound = F.lit(watermark).cast("timestamp_ntz")
+        bound = typed_literal(watermark, "timestamp_ntz")
     else:
-        bound = F.lit(watermark).cast(dtype)
+        bound = typed_literal(watermark, dtype)
     return df.where(value > bound)
 
 

@@ -6,9 +6,8 @@ anti join on the key columns, so a NULL key never matches and always stays)
 and the batch rows are added.  The batch always wins.
 
 The set of touched partitions is small metadata (one tuple per partition,
-not per row).  It is collected to build a partition filter that the scan
-applies before reading any file; if it is ever larger than ``max_listed``, a
-semi join on the partition columns selects the rows instead.
+not per row; Spark lists the same folders to read the table).  It is collected
+to build a partition filter that the scan applies before reading any file.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.sources.files import partition_predicate
+from lakeferry.sources.files import MOST_INLINE, partition_predicate
 
 
 class SchemaMismatch(ValueError):
@@ -61,28 +60,24 @@ def upsert_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return key_anti_join(target, batch, keys).unionByName(batch)
 
 
-def touched_partitions(batch: DataFrame, columns: Sequence[str], max_listed: int = 100_000) -> list[tuple] | None:
-    """Distinct partition tuples of the batch, or None when there are more than ``max_listed``."""
-    rows = batch.select(*columns).distinct().limit(max_listed + 1).collect()
-    if len(rows) > max_listed:
-        return None
-    return [tuple(r) for r in rows]
+def touched_partitions(batch: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """Distinct partition tuples of the batch: one for each partition folder, not for each row."""
+    return [tuple(r) for r in batch.select(*columns).distinct().toLocalIterator()]
 
 
-def partition_tuple_filter(df: DataFrame, columns: Sequence[str], values: Sequence[Sequence] | DataFrame,
-                           max_inline: int = 1_000) -> DataFrame:
+def partition_tuple_filter(df: DataFrame, columns: Sequence[str], values: Sequence[Sequence] | DataFrame) -> DataFrame:
     """Rows whose partition tuple equals one of ``values``, NULL matching NULL.
 
-    A short list becomes a predicate the scan uses to skip partitions; a long
-    list, or a DataFrame of tuples, becomes a null-safe left semi join.
+    A list first becomes a flat predicate that lets the scan skip partitions;
+    unless that is exact, a null-safe left semi join then selects the tuples.
     """
-    if not isinstance(values, DataFrame) and len(values) <= max_inline:
-        return df.where(partition_predicate(columns, values))
     if not isinstance(values, DataFrame):
+        df = df.where(partition_predicate(columns, values))
+        if len(columns) == 1 and len(values) <= MOST_INLINE or not values:
+            return df
         values = df.sparkSession.createDataFrame([tuple(v) for v in values], df.select(*columns).schema)
     vals = values.select(*[F.col(c).alias(f"_v_{c}") for c in columns]).distinct()
-    cond = None
+    cond = F.lit(True)
     for c in columns:
-        term = df[c].eqNullSafe(vals[f"_v_{c}"])
-        cond = term if cond is None else cond & term
+        cond = cond & df[c].eqNullSafe(vals[f"_v_{c}"])
     return df.join(vals, cond, "left_semi")

@@ -12,8 +12,9 @@ distributed logistic regression.
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -77,7 +78,10 @@ def failure_model(events: DataFrame, mappings: DataFrame, train_share: float = 0
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(train)
+    # A fitted model holds on to its session, which cannot be sent to tasks; one that is read back does not.
+    path = f"{events.sparkSession.sparkContext.getCheckpointDir()}/failure-model-{uuid.uuid4()}"
+    pipeline.fit(train).write().save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(test)
     p = vector_to_array("probability")[1]
     return scored.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lakeferry.functions.derive import check_expressions
+from lakeferry.functions.text import typed_literal
 from lakeferry.history.status import resume_watermark
 from lakeferry.spec import APPEND, DATABASE, MODES, UPSERT, Mapping
 
@@ -99,12 +100,12 @@ def source_freshness_lag(mappings: list[Mapping], watermarks: dict[int, object],
         for m in ms:
             change = F.col(m.cdc_column)
             w = watermarks.get(m.mapping_id)
-            cond = change.isNotNull() if w is None else change > F.lit(w).cast(df.schema[m.cdc_column].dataType)
+            cond = change.isNotNull() if w is None else change > typed_literal(w, df.schema[m.cdc_column].dataType)
             aggs += [F.max(change).alias(f"max_{m.mapping_id}"), F.count_if(cond).alias(f"n_{m.mapping_id}")]
         stats = df.agg(*aggs)
         per_mapping = []
         for m in ms:
-            wm = F.lit(watermarks.get(m.mapping_id)).cast("timestamp_ntz")
+            wm = typed_literal(watermarks.get(m.mapping_id), "timestamp_ntz")
             smax = F.col(f"max_{m.mapping_id}").cast("timestamp_ntz")
             lag = F.when(wm.isNull() | smax.isNull(), F.lit(None).cast("bigint")).otherwise(
                 F.greatest(F.lit(0).cast("bigint"), F.timestamp_diff("SECOND", wm, smax).cast("bigint")))

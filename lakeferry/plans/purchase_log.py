@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.text import typed_literal
 from lakeferry.operators.dedup import exact_repeats, latest_version
 from lakeferry.plans.replica import reconcile_keys
 
@@ -34,7 +35,7 @@ def append_target_reconciliation(source: DataFrame, log: DataFrame, watermark, k
     if watermark is None:
         above = change.isNotNull()
     else:
-        above = change > F.lit(watermark).cast(source.schema[change_column].dataType)
+        above = change > typed_literal(watermark, source.schema[change_column].dataType)
     pending = source.where(above).select(key, F.lit(True).alias("pending"))
     return (out.join(pending, key, "left")
             .select(key, "status", F.coalesce("pending", F.lit(False)).alias("pending")))

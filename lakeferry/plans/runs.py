@@ -187,11 +187,11 @@ def approx_run_duration_quantiles(events: DataFrame, accuracy: int = 10_000) ->
 
 
 def batch_size_forecast(events: DataFrame, mappings: DataFrame, alpha: float = 0.3,
-                        history_runs: int = 50) -> DataFrame:
+                        history_runs: int | None = None) -> DataFrame:
     """Forecast each incremental mapping's next batch size from its successful runs.
 
-    Two forecasts from the counts of the last ``history_runs`` successful
-    runs: an exponentially weighted mean (weight ``alpha`` on the latest
+    Two forecasts from the counts of all successful runs, or of the last
+    ``history_runs``: an exponentially weighted mean (weight ``alpha`` on the latest
     run), and a least-squares trend over run order extrapolated one run
     ahead (never below zero).  ``forecast_rows`` is the weighted mean,
     rounded; the trend is reported beside it to show direction.
@@ -203,7 +203,9 @@ def batch_size_forecast(events: DataFrame, mappings: DataFrame, alpha: float = 0
             .agg(F.max("mapping_id").alias("mapping_id"), F.max("created_at").alias("created_at"),
                  F.max("replicated_record_count").alias("n")))
     w = Window.partitionBy("mapping_id").orderBy(F.col("created_at").desc(), F.col("replication_id").desc())
-    recent = runs.withColumn("age", F.row_number().over(w) - 1).where(F.col("age") < history_runs)
+    recent = runs.withColumn("age", F.row_number().over(w) - 1)
+    if history_runs is not None:
+        recent = recent.where(F.col("age") < history_runs)
     weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), F.col("age"))
     stats = recent.groupBy("mapping_id").agg(
         F.count(F.lit(1)).alias("runs_observed"),

@@ -60,19 +60,20 @@ def _complete(spark: SparkSession, path: str) -> bool:
 def recover_replace(spark: SparkSession, path: str) -> None:
     """Finish a replace that stopped between its two renames.
 
-    If the target is missing and a complete new version waits beside it, the
-    new version is moved in.  Otherwise the previous version is moved back.
+    The target is missing then, and the previous version lies beside it.  The
+    complete new version of the same tag is moved in; without one, the latest
+    previous version is moved back.  Every read and write of a target does this
+    first.
     """
     if path_exists(spark, path):
         return
-    p, fs = _hadoop_path(spark, path)
-    for pattern, check in ((f"{path}.next-*", True), (f"{path}.prev-*", False)):
-        found = fs.globStatus(_hadoop_path(spark, pattern)[0]) or []
-        candidates = sorted(str(s.getPath().toString()) for s in found)
-        for cand in reversed(candidates):
-            if not check or _complete(spark, cand):
-                _rename(spark, cand, path)
-                return
+    pattern, fs = _hadoop_path(spark, f"{path}.prev-*")
+    found = sorted((s.getModificationTime(), s.getPath().toString()) for s in fs.globStatus(pattern) or [])
+    if found:
+        previous = found[-1][1]
+        head, _, tag = previous.rpartition(".prev-")
+        new = f"{head}.next-{tag}"
+        _rename(spark, new if _complete(spark, new) else previous, path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, fmt: str,
@@ -107,6 +108,7 @@ def schema_from_ddl(spark: SparkSession, ddl: str) -> StructType:
 def create_table_if_absent(spark: SparkSession, path: str, fmt: str, schema: StructType,
                            partition_columns: Sequence[str] = ()) -> bool:
     """Create an empty table with ``schema`` unless one exists; True when created."""
+    recover_replace(spark, path)
     if path_exists(spark, path):
         return False
     write_files(spark.createDataFrame([], schema), path, fmt, "errorifexists", partition_columns)
@@ -123,19 +125,36 @@ class FileTarget:
     schema: StructType | None = field(default=None, compare=False)
 
     def exists(self, spark: SparkSession) -> bool:
+        recover_replace(spark, self.path)
         return path_exists(spark, self.path)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        recover_replace(spark, self.path)
         return read_table(spark, self.path, self.fmt, schema or self.schema,
                           missing_ok=(schema or self.schema) is not None)
 
+    def merged_schema(self, spark: SparkSession, batch: StructType) -> StructType:
+        """The table's own columns, then those that only the batch has.
+
+        Text formats keep no types, and partition values are kept as text, so
+        there the batch's types hold.  Without a table the batch's schema does.
+        """
+        if self.fmt not in ("parquet", "orc") or not self.exists(spark):
+            return self.schema or batch
+        stored = spark.read.format(self.fmt).load(self.path).schema
+        new = {f.name.lower(): f for f in batch.fields}
+        own = [new.get(f.name.lower(), f) if f.name in self.partition_columns else f for f in stored.fields]
+        return StructType([*own, *(f for n, f in new.items() if n not in {g.name.lower() for g in own})])
+
     def append(self, df: DataFrame) -> None:
+        recover_replace(df.sparkSession, self.path)
         write_files(df, self.path, self.fmt, "append", self.partition_columns)
 
     def overwrite(self, df: DataFrame, tag: str | None = None) -> None:
         replace_table(df.sparkSession, df, self.path, self.fmt, self.partition_columns, tag)
 
     def overwrite_partitions(self, df: DataFrame) -> None:
+        recover_replace(df.sparkSession, self.path)
         write_files(df, self.path, self.fmt, "overwrite", self.partition_columns, dynamic=True)
 
     def create(self, spark: SparkSession, schema: StructType) -> bool:

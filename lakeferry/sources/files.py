@@ -112,23 +112,30 @@ def csv_inferred_scan(spark: SparkSession, paths: Sequence[str], base_path: str
     return reader.csv(list(paths))
 
 
+#: More values of a partition column than this are given to a scan as a range.
+MOST_INLINE = 500
+
+
 def partition_predicate(columns: Sequence[str], values: Sequence[Sequence]) -> Column:
-    """OR of ANDed null-safe equalities: rows whose partition tuple is one of ``values``.
+    """A flat condition that holds for all listed partition tuples, for the scan to skip other partitions.
 
-    Null-safe equality matches the NULL partition and is still pushed to the
-    scan as a partition filter.
+    Each column must have one of its listed values, or lie between the smallest
+    and the largest where there are many; NULL matches NULL.  With one column
+    and few values the condition is exact; otherwise it may also hold for
+    tuples that are not listed.
     """
-    cond = F.lit(False)
-    for tup in values:
-        term = F.lit(True)
-        for c, v in zip(columns, tup):
-            term = term & F.col(c).eqNullSafe(F.lit(v))
-        cond = cond | term
+    cond = F.lit(bool(values))
+    for k, c in enumerate(columns):
+        listed = {v[k] for v in values}
+        some = sorted(listed - {None})
+        among = F.col(c).isin(some) if len(some) <= MOST_INLINE else F.col(c).between(some[0], some[-1])
+        cond = cond & ((among | F.col(c).isNull()) if None in listed else among)
     return cond
 
 
 def read_partitions(spark: SparkSession, path: str, fmt: str, schema: StructType,
                     columns: Sequence[str], values: Sequence[Sequence]) -> DataFrame:
     """Read only the partitions whose values are listed; absent ones read as empty."""
-    table = read_table(spark, path, fmt, schema, missing_ok=True)
-    return table.where(partition_predicate(columns, values))
+    from lakeferry.operators.merge import partition_tuple_filter
+
+    return partition_tuple_filter(read_table(spark, path, fmt, schema, missing_ok=True), columns, values)

@@ -1,3 +1,5 @@
+import datetime as dt
+import time
 """Merge operators, row comparison and versions, on small made-up tables with NULLs and repeats."""
 
 import pytest
@@ -48,11 +50,26 @@ def test_partition_tuples_match_null(spark):
                                "m string, p string")
     pairs = [("2023-03", "android"), ("2023-06", None), ("2024-01", "pc")]
     inline = partition_tuple_filter(df, ["m", "p"], pairs).collect()
-    joined = partition_tuple_filter(df, ["m", "p"], pairs, max_inline=0).collect()
+    joined = partition_tuple_filter(df, ["m", "p"], spark.createDataFrame(pairs, df.schema)).collect()
     assert sorted(inline, key=repr) == sorted(joined, key=repr) == sorted(
         [("2023-03", "android"), ("2023-06", None)], key=repr)
     assert sorted(touched_partitions(df, ["m"]), key=repr) == sorted([("2023-03",), ("2023-06",), ("2023-02",)], key=repr)
-    assert touched_partitions(df, ["m"], max_listed=2) is None
+
+
+def test_thousands_of_partitions(spark):
+    df = spark.range(6000).select(F.expr("date_add(date'2000-01-01', cast(id as int))").alias("d"), "id")
+    days = [(r.d,) for r in df.where("id % 6 <> 0").select("d").collect()]
+    assert partition_tuple_filter(df, ["d"], days).count() == 5000
+
+
+def test_watermark_does_not_depend_on_the_host_time_zone(spark, monkeypatch):
+    df = spark.createDataFrame([("2023-01-01 00:00:00",), ("2023-01-01 06:00:00",)], "t string").select(F.col("t").cast("timestamp_ntz"))
+    for zone in ("Asia/Kolkata", "America/New_York", "UTC"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert incremental_filter(df, "t", dt.datetime(2023, 1, 1, 3)).count() == 1
+    monkeypatch.undo()
+    time.tzset()
 
 
 def test_bag_difference_counts_repeats(spark):
