@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from lakeferry.llm.words import text_buffers
 
-_MOST_KNOWN = 600_000
+_MOST_KNOWN = 400_000
 
 #: Byte-level vocabularies write a byte as the character of that number if it is printable, and the others, in order, from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}

@@ -55,14 +55,15 @@ def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
     parents = votes.groupBy("id").agg(F.max(F.struct("n", "source")).alias("best")).select("id", F.col("best.source.id").alias("parent_id"))
 
     # Every message points at its parent, then at its parent's parent, then four up, and so on to the first message.
+    # Only those that are not there yet are looked up again.
+    known = F.col("parent_id").isNull()
     steps = parsed.select("id").join(parents, "id", "left").select(
-        "id", "parent_id", F.coalesce("parent_id", "id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth")
+        "id", "parent_id", F.coalesce("parent_id", "id").alias("up"), (~known).cast("long").alias("depth"), known.alias("done")
     ).checkpoint()
-    while True:
-        above = steps.select(F.col("id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
-        moved = steps.join(above, "up").select("id", "parent_id", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-        moved = moved.checkpoint()
-        steps = moved.drop("more")
-        if moved.where("more > 0").isEmpty():
-            break
+    while not (going := steps.where("not done")).isEmpty():
+        above = steps.select(F.col("id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("done").alias("there"))
+        moved = going.drop("done").join(above, "up").select(
+            "id", "parent_id", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("there").alias("done")
+        )
+        steps = steps.where("done").union(moved).checkpoint()
     return steps.join(parsed.select("id", "reply"), "id").select("id", "parent_id", F.col("up").alias("thread_id"), "depth", "reply")
