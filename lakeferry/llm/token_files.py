@@ -67,13 +67,13 @@ def read_blocks(data: bytes) -> Iterator[TokenBlock]:
         at += n * width + 1
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", blocks: int = 4) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", file_blocks: int = 4) -> None:
     """Encode documents and write them to the new folder `path` in ascending order of their ids.
 
     vocabulary is the text of a tokenizers vocabulary file.  `end_id` follows
     each document.  A null or empty text is the end id alone.  Rows that share
     an id are all written; rows without an id are left out.  A file holds at
-    most `blocks` blocks of about 2 MB of text, as Spark reads files whole.
+    most `file_blocks` blocks of about 2 MB of text, as Spark reads files whole.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string")).write.option("maxRecordsPerFile", blocks).text(path)
+    ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string")).write.option("maxRecordsPerFile", file_blocks).text(path)
 
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
