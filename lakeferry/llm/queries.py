@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.checkpoints import checkpoint_folder
 from lakeferry.llm.fingerprints import compare_with_next
 from lakeferry.llm.near_copies import near_copy_classes
 from lakeferry.llm.packing import pack_documents
@@ -30,6 +31,7 @@ GOOD = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    checkpoint_folder(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -39,10 +41,7 @@ def tokenizer_file(name: str) -> Path:
 
 def shared_folder(spark: SparkSession) -> str:
     """A new path in the folder that all executors share."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{base.rstrip('/')}/lakeferry-{uuid.uuid4()}"
+    return f"{checkpoint_folder(spark)}/lakeferry-{uuid.uuid4()}"
 
 
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
