@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.checkpoints import checkpoint_folder
 from lakeferry.history.events import FAILED, LOADED, distinct_events
 
 RECENT_RUNS = 5
@@ -79,7 +80,7 @@ def failure_model(events: DataFrame, mappings: DataFrame, train_share: float = 0
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
     # A fitted model holds on to its session, which cannot be sent to tasks; one that is read back does not.
-    path = f"{events.sparkSession.sparkContext.getCheckpointDir()}/failure-model-{uuid.uuid4()}"
+    path = f"{checkpoint_folder(events.sparkSession)}/failure-model-{uuid.uuid4()}"
     pipeline.fit(train).write().save(path)
     model = PipelineModel.load(path)
     scored = model.transform(test)
