@@ -14,6 +14,8 @@ impossible, minus infinity.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -27,6 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 14
+#: Words are remembered until they have so many letters in all.
+_KNOWN = 4 << 20
+#: A word of normalised text, with the spaces before it.
+_SPACED = re.compile("▁*[^▁]+|▁+")
 
 
 class State(NamedTuple):
@@ -36,6 +42,22 @@ class State(NamedTuple):
     end: int
 
 
+class KnownWords(dict):
+    """The ids of words as 32-bit integers; a word is encoded when first asked for."""
+
+    def __init__(self, processor):
+        super().__init__()
+        self.encode, self.letters = processor.EncodeAsIds, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self.letters > _KNOWN:
+            self.clear()
+            self.letters = 0
+        self.letters += len(word)
+        self[word] = ids = array("i", self.encode(word)).tobytes()
+        return ids
+
+
 class PieceModel:
     """A SentencePiece model, and encoding of parts of normalised text."""
 
@@ -51,11 +73,18 @@ class PieceModel:
         self.plain = SentencePieceProcessor(model_proto=proto.SerializeToString())
         usable = [p for p in proto.pieces if p.type in (p.NORMAL, p.USER_DEFINED)]
         self.pieces = {p.piece for p in usable}
+        self.by_word = "▁" in self.pieces and not any("▁" in p.lstrip("▁") for p in self.pieces)
+        self.words = KnownWords(self.plain)
         self.longest = max(map(len, self.pieces))
         self.joined = {a + b for p in self.pieces for a, b in pairwise(p)}
         self.scores = np.array([p.score for p in proto.pieces])
         self.scores[[k for k, p in enumerate(proto.pieces) if p.type in (p.UNKNOWN, p.BYTE)]] = min(p.score for p in usable) - 10
 
+    def encode(self, text: str) -> array:
+        """The ids of normalised text; each word is encoded once, unless the model has pieces of several words."""
+        words = _SPACED.findall(text) if self.by_word else [text]
+        return array("i", b"".join(map(self.words.__getitem__, words)))
+
     def is_free(self, text: str, at: int) -> bool:
         """Whether no piece can cross the border before text[at]."""
         return at <= 0 or at >= len(text) or text[at - 1 : at + 1] not in self.joined
@@ -72,18 +101,18 @@ class PieceModel:
                     found.append(State(start, end))
         return found
 
-    def between(self, text: str, left: State, right: State) -> tuple[float, list[int]] | None:
+    def between(self, text: str, left: State, right: State) -> tuple[float, array] | None:
         """Encode the text after the left state up to the end of the right one: its score and ids, if there is a way."""
         if left == right and left.end > left.start:
-            return 0.0, []  # one piece covers both borders
+            return 0.0, array("i")  # one piece covers both borders
         if right.start < left.end:
             return None
-        last = self.plain.encode(text[right.start : right.end])
+        last = self.encode(text[right.start : right.end])
         if self.unigram:
-            ids = self.plain.encode(text[left.end : right.start]) + last
+            ids = self.encode(text[left.end : right.start]) + last
             return float(self.scores[ids].sum()), ids
-        first = self.plain.encode(text[left.start : left.end])
-        ids = self.plain.encode(text[left.start : right.end])
+        first = self.encode(text[left.start : left.end])
+        ids = self.encode(text[left.start : right.end])
         if ids[: len(first)] == first and ids[len(ids) - len(last) :] == last and len(ids) >= len(first) + len(last):
             return 0.0, ids[len(first) :]
         return None
@@ -142,8 +171,9 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def _id_lists(ids: list[list[int]]) -> pa.Array:
-    return pa.array(ids, pa.list_(pa.int32()))
+def _id_lists(ids: list[array]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
@@ -161,7 +191,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids = own.processor.encode(rows.column(0).to_pylist(), num_threads=1)
+                ids = [own.encode(own.processor.normalize(x)) for x in rows.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows.column(1), _id_lists(ids)], names=["id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +211,13 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             found = [own.transfer(*r) for r in zip(rows.text, rows.left, rows.right, strict=True)]
             yield rows[["row", "chunk"]].assign(height=[len(m) for m in found], matrix=[m.ravel() for m in found])
 
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("chunk")
-        states = best_states([m.reshape(h, -1) for m, h in zip(rows.matrix, rows.height, strict=True)])
-        return rows[["row", "chunk"]].assign(enter=states[:-1], leave=states[1:])
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, chunks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                states = best_states([np.reshape(c["matrix"], (c["height"], -1)) for c in chunks])
+                found += [(row, c["chunk"], *s) for c, s in zip(chunks, pairwise(states), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["row", "chunk", "enter", "leave"])
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = piece_model(model)
@@ -200,7 +233,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     chunks = long.mapInArrow(cut, "id long, row long, chunk long, left long, right long, text string")
     chunks = chunks.repartition("row", "chunk").checkpoint()
     matrices = chunks.mapInPandas(transfers, "row long, chunk long, height long, matrix array<double>")
-    states = matrices.groupBy("row").applyInPandas(choose, "row long, chunk long, enter long, leave long")
+    by_text = matrices.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "height", "matrix"))))
+    states = by_text.mapInArrow(choose, "row long, chunk long, enter long, leave long")
     traced = chunks.join(states, ["row", "chunk"]).mapInArrow(trace, "id long, row long, chunk long, ids array<int>")
     joined = traced.groupBy("row").agg(F.first("id").alias("id"), F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
     joined = joined.select("id", F.flatten("parts.ids").alias("ids"))
@@ -215,8 +249,9 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids = rows.column(1).to_pylist()
-                sums = [crc32(np.array(x, dtype="<u4").tobytes()) for x in ids]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(own.processor.decode(ids), pa.string()), pa.array(sums, pa.int64())], names=["id", "ids", "text", "ids_crc32"])
+                ids = [x.values.to_numpy() for x in rows.column(1)]
+                texts = own.processor.decode([x.tolist() for x in ids])
+                sums = [crc32(x.astype("<u4")) for x in ids]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string()), pa.array(sums, pa.int64())], names=["id", "ids", "text", "ids_crc32"])
 
     return encoded.select("id", "ids").mapInArrow(decode, "id long, ids array<int>, text string, ids_crc32 long")
