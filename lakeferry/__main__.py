@@ -19,6 +19,7 @@ from lakeferry.history.events import RunLog
 from lakeferry.jobs.context import Workspace, default_file_path
 from lakeferry.jobs.replicate_all import replicate_all
 from lakeferry.plans import reports
+from lakeferry.sinks.files import FileTarget
 from lakeferry.sources.catalog import EndpointCatalog
 
 REPORTS = {name[len("report_"):]: getattr(reports, name) for name in dir(reports) if name.startswith("report_")}
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
                 return "/".join(p for p in (root, ep.db_name, ep.object_name) if p)
         ws = Workspace(spark=spark, catalog=EndpointCatalog(spark, args.split_column, args.partitions),
                        history=RunLog(spark, args.history), mappings=spark.read.parquet(args.mappings),
-                       file_path=file_path)
+                       file_path=file_path, configuration=FileTarget(args.mappings))
         outcomes = replicate_all(ws)
         outcomes.show(truncate=False)
         return 0 if outcomes.where("status = 'FAILED'").count() == 0 else 1

@@ -59,6 +59,8 @@ class Workspace:
     ``file_path`` maps a file endpoint to its table path and ``database``
     maps a database endpoint to a target; both default to the configured
     locations and may be redirected (for another environment, or for tests).
+    ``configuration`` is the table that ``mappings`` comes from; first runs that
+    succeed are marked there, so that the next run of the mapping is incremental.
     """
 
     spark: SparkSession
@@ -68,6 +70,7 @@ class Workspace:
     file_path: Callable[[Endpoint], str] = default_file_path
     database: Callable[[Endpoint], FileTarget | JdbcTarget] | None = None
     staging: str | None = None
+    configuration: FileTarget | None = None
     _made: list[str] = field(default_factory=list)
 
     def target(self, mapping: Mapping) -> FileTarget | JdbcTarget:

@@ -70,12 +70,12 @@ def monthly_backfill(spark: SparkSession, source: DataFrame, time_column: str, t
     Each month is written with a dynamic partition overwrite of its own
     partition, so a month interrupted mid-write is rewritten whole on restart,
     and is then recorded in the progress table.  A restart skips recorded
-    months.  ``max_months`` bounds the months loaded by one call.  Returns the
-    months loaded by this call.
+    months.  Rows without a time come first, as a month of their own (None).
+    ``max_months`` bounds the months loaded by one call.  Returns the months
+    loaded by this call.
     """
     pcol = target.partition_columns[0]
-    months = [r[0] for r in source.select(F.date_format(time_column, "yyyy-MM").alias("m"))
-              .where(F.col("m").isNotNull()).distinct().orderBy("m").collect()]
+    months = [r[0] for r in source.select(F.date_format(time_column, "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
     done = set()
     if path_exists(spark, progress_path):
         done = {r[0] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select("month").collect()}
@@ -85,11 +85,14 @@ def monthly_backfill(spark: SparkSession, source: DataFrame, time_column: str, t
             continue
         if max_months is not None and len(loaded) >= max_months:
             break
-        start = dt.datetime.strptime(month + "-01", "%Y-%m-%d")
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        part = (source.where((F.col(time_column) >= typed_literal(start, "timestamp_ntz"))
-                             & (F.col(time_column) < typed_literal(end, "timestamp_ntz")))
-                .withColumn(pcol, F.date_format(time_column, "yyyy-MM")))
+        if month is None:
+            within = F.col(time_column).isNull()
+        else:
+            start = dt.datetime.strptime(month + "-01", "%Y-%m-%d")
+            end = (start + dt.timedelta(days=32)).replace(day=1)
+            within = ((F.col(time_column) >= typed_literal(start, "timestamp_ntz"))
+                      & (F.col(time_column) < typed_literal(end, "timestamp_ntz")))
+        part = source.where(within).withColumn(pcol, F.date_format(time_column, "yyyy-MM"))
         obs = Observation()
         part = part.observe(obs, F.count(F.lit(1)).alias("rows"))
         write_files(part, target.path, target.fmt, "overwrite", target.partition_columns, dynamic=True)

@@ -26,19 +26,17 @@ def replay_duplicates(log: DataFrame) -> DataFrame:
 def append_target_reconciliation(source: DataFrame, log: DataFrame, watermark, key: str = "id",
                                  change_column: str = "updated_at") -> DataFrame:
     """Per key not in order: missing, extra or differs, and whether the next run picks it up."""
-    per_key = reconcile_keys(source, log, key)
+    per_key = reconcile_keys(source, log, key, carry=[change_column])
     status = (F.when(F.col("replica_rows") == 0, F.lit("missing"))
               .when(~F.col("in_source"), F.lit("extra"))
               .when(~F.col("has_equal"), F.lit("differs")))
-    out = per_key.select(key, status.alias("status")).where(F.col("status").isNotNull())
     change = F.col(change_column)
     if watermark is None:
         above = change.isNotNull()
     else:
         above = change > typed_literal(watermark, source.schema[change_column].dataType)
-    pending = source.where(above).select(key, F.lit(True).alias("pending"))
-    return (out.join(pending, key, "left")
-            .select(key, "status", F.coalesce("pending", F.lit(False)).alias("pending")))
+    return (per_key.select(key, status.alias("status"), F.coalesce(above, F.lit(False)).alias("pending"))
+            .where(F.col("status").isNotNull()))
 
 
 def status_transitions(log: DataFrame, key: str = "id") -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.history.events import EVENT_SCHEMA, RunLog
 from lakeferry.history.status import run_status_current
+from lakeferry.jobs.bootstrap import bootstrap_mapping
 from lakeferry.jobs.context import Rejected, Workspace
+from lakeferry.jobs.maintenance import monthly_backfill
 from lakeferry.jobs.replicate import run_mapping
 from lakeferry.sinks.files import FileTarget
 from lakeferry.sources.catalog import DataFrameCatalog
@@ -185,3 +187,20 @@ def test_unverified_trial_stops_the_first_run(spark, scratch_dir, monkeypatch):
     history = spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(scratch_dir, "history"))
     assert [r.status for r in run_status_current(history).collect()] == ["FAILED"]
     assert ws.target(m).read(spark, spark.createDataFrame([], TARGET_SCHEMA).schema).count() == 0
+
+
+def test_first_run_is_stored_as_established(spark, scratch_dir):
+    m = mapping().with_changes(is_ever_success=False)
+    ws = workspace(spark, scratch_dir, frame(spark, SOURCE), m)
+    ws.configuration = FileTarget(os.path.join(scratch_dir, "mappings"))
+    ws.configuration.append(ws.mappings.withColumn("is_ever_success", F.lit(0)))
+    bootstrap_mapping(ws, m)
+    assert [r.is_ever_success for r in ws.mappings.collect()] == [1]
+
+
+def test_monthly_backfill_loads_rows_without_a_time(spark, scratch_dir):
+    target = FileTarget(os.path.join(scratch_dir, "months"), "parquet", ("pt_month",))
+    args = spark, frame(spark, SOURCE), "updated_at", target, os.path.join(scratch_dir, "progress")
+    assert monthly_backfill(*args) == [None, "2023-04"]
+    assert monthly_backfill(*args) == []
+    assert target.read(spark).count() == len(SOURCE)
