@@ -31,13 +31,13 @@ def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
     without quotations.  Sorting a thread by depth and id puts every message
     after the one it answers.
 
-    A null text is an empty message.  Of rows that share an id, the first by
-    order and text counts; rows without an id are left out.  Messages without
-    an order, and messages that quote nothing known, start conversations.
+    Ids may be of any type that can be sorted.  A null text is an empty message.
+    Of rows that share an id, the first by order and text counts; rows without
+    an id are left out.  Messages without an order, and messages that quote nothing known, start conversations.
     Messages without a mailbox share one.
     """
     named = messages.select(
-        F.col(id_col).cast("long").alias("id"), F.col(order_col).alias("sent"), F.col(text_col).alias("text"), F.col(scope_col).cast("string").alias("scope")
+        F.col(id_col).alias("id"), F.col(order_col).alias("sent"), F.col(text_col).alias("text"), F.col(scope_col).cast("string").alias("scope")
     ).where("id is not null")
     named = named.groupBy("id").agg(F.min(F.struct("sent", "text", "scope")).alias("m")).select("id", "m.*")
     parsed = quoted_lines(named).select(
