@@ -1,8 +1,9 @@
 """Rebuild conversations from messages that quote what they answer.
 
 A quoted line starts with one ">" for each level of quotation.  Level one is
-what the message answers, so its lines are looked up among the lines that
-earlier messages wrote themselves.  All steps are DataFrame functions.
+what the message answers, and deeper levels are what came before that.  Quoted
+lines are looked up among the lines that earlier messages wrote themselves.
+All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -23,18 +24,18 @@ def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
     """Link each message to the one it quotes, and order conversations by reply.
 
     A quoted line points to the earliest message of the same mailbox that wrote
-    it, if that was sent before; case and spaces do not count.  Of the messages
-    that its quotations of the lowest level point to, a message answers the one
-    with the most lines, the latest of several.  Returns a row for each id:
-    id, parent_id (null for the first message of a conversation), thread_id
-    (that first message), depth (replies since then) and reply, the text
-    without quotations.  Sorting a thread by depth and id puts every message
-    after the one it answers.
+    it, if that was sent before; case and spaces do not count.  The lowest level
+    of quotation that points to any message counts: a message answers the one
+    that most of its lines point to, the latest of several.  Returns a row for
+    each id: id, parent_id (null for the first message of a conversation),
+    thread_id (that first message), depth (replies since then) and reply, the
+    text without quotations.  Sorting a thread by depth and id puts every
+    message after the one it answers.
 
     Ids may be of any type that can be sorted.  A null text is an empty message.
     Of rows that share an id, the first by order and text counts; rows without
-    an id are left out.  Messages without an order, and messages that quote nothing known, start conversations.
-    Messages without a mailbox share one.
+    an id are left out.  Messages without an order, and messages that quote
+    nothing known, start conversations.  Messages without a mailbox share one.
     """
     named = messages.select(
         F.col(id_col).alias("id"), F.col(order_col).alias("sent"), F.col(text_col).alias("text"), F.col(scope_col).cast("string").alias("scope")
@@ -42,17 +43,16 @@ def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
     named = named.groupBy("id").agg(F.min(F.struct("sent", "text", "scope")).alias("m")).select("id", "m.*")
     parsed = quoted_lines(named).select(
         "id", "sent", F.coalesce("scope", F.lit("")).alias("scope"), "lines",
-        F.expr("array_min(transform(filter(lines, l -> l.level > 0), l -> l.level))").alias("nearest"),
         F.expr("trim('\\n', array_join(transform(filter(lines, l -> l.level = 0), l -> l.line), '\\n'))").alias("reply"),
     ).checkpoint()
 
-    lines = parsed.select("id", "sent", "scope", "nearest", F.explode("lines").alias("l")).withColumn("words", F.expr("trim(regexp_replace(lower(l.line), '\\\\s+', ' '))"))
+    lines = parsed.select("id", "sent", "scope", F.explode("lines").alias("l")).withColumn("words", F.expr("trim(regexp_replace(lower(l.line), '\\\\s+', ' '))"))
     lines = lines.where("words <> ''").withColumn("passage", F.xxhash64("words"))
     written = lines.where("l.level = 0 and sent is not null").groupBy("scope", "passage").agg(F.min(F.struct("sent", "id")).alias("source"))
-    quoted = lines.where("l.level = nearest").select("id", "sent", "scope", "passage")
+    quoted = lines.where("l.level > 0").select("id", "sent", "scope", "passage", (-F.col("l.level")).alias("nearness"))
     pointed = quoted.join(written, ["scope", "passage"]).where("source.sent < sent")
-    votes = pointed.groupBy("id", "source").agg(F.count("*").alias("n"))
-    parents = votes.groupBy("id").agg(F.max(F.struct("n", "source")).alias("best")).select("id", F.col("best.source.id").alias("parent_id"))
+    votes = pointed.groupBy("id", "nearness", "source").agg(F.count("*").alias("n"))
+    parents = votes.groupBy("id").agg(F.max(F.struct("nearness", "n", "source")).alias("best")).select("id", F.col("best.source.id").alias("parent_id"))
 
     # Every message points at its parent, then at its parent's parent, then four up, and so on to the first message.
     # Only those that are not there yet are looked up again.

@@ -69,3 +69,12 @@ def test_quoted_threads(spark):
         1: (None, 1, 0, "Shall we meet?\nOn Monday."), 2: (1, 1, 1, "Yes."), 3: (2, 1, 2, "Good."), 4: (1, 1, 1, "No."),
         5: (None, 5, 0, "Hm."), 6: (None, 6, 0, ""), 7: (None, 7, 0, "Other box."),
     }
+
+
+def test_deeper_quotations_find_the_thread(spark):
+    rows = [
+        (1, "Shall we meet?", 1, "m"), (2, "See the\nagenda.", 2, "m"), (3, ">> Shall we meet?\n> \nYes.", 3, "m"),
+        (4, ">> Shall we meet?\n> a lost answer\nWhen?", 4, "m"), (5, ">> See the\n>> agenda.\n> When?\nAt nine.", 5, "m"),
+    ]
+    found = {r.id: r.parent_id for r in reply_threads(spark.createDataFrame(rows, "message_id long, text string, sent long, mailbox string")).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 1, 5: 4}
