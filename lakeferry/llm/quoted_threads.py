@@ -8,7 +8,7 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,50 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     return messages.withColumn("lines", F.expr(f"transform(split(coalesce(text, ''), '\\n'), line -> struct({level} as level, {own} as line))"))
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """Add `passages`: a hash of each line that has words and, for each level, one of all its lines together."""
+    worded = messages.withColumn("worded", F.expr(r"""
+        filter(transform(lines, l -> struct(l.level as level, trim(regexp_replace(lower(l.line), '\\s+', ' ')) as words)), l -> l.words <> '')
+    """))
+    return worded.withColumn("passages", F.expr(r"""concat(
+        transform(worded, l -> struct(l.level as level, false as whole, xxhash64(scope, false, l.words) as passage)),
+        transform(array_distinct(worded.level), k -> struct(
+            k as level, true as whole, xxhash64(scope, true, array_join(transform(filter(worded, l -> l.level = k), l -> l.words), '\n')) as passage
+        ))
+    )"""))
+
+
+def _latest_before(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Add `source` to each row of quoted: the latest message of written that has its passage and was sent before.
+
+    Passages and times are sorted into ranges together, so a frequent passage is
+    split by time.  What a range lacks is taken from the ranges before it.
+    """
+    # At equal times quotations come first, so that only earlier messages are before them.
+    order = ["sent", "writes", "id"]
+    rows = quoted.withColumn("writes", F.lit(False)).unionByName(written.withColumn("writes", F.lit(True)), allowMissingColumns=True)
+    placed = rows.repartitionByRange("passage", *order).withColumn("part", F.spark_partition_id()).checkpoint()
+    writer = F.when(F.col("writes"), F.struct("sent", "id"))
+
+    outer = placed.groupBy("part").agg(F.array(F.min("passage"), F.max("passage")).alias("ends")).select(F.explode("ends").alias("passage")).distinct()
+    ends = placed.join(F.broadcast(outer), "passage").groupBy("passage", "part").agg(F.max(writer).alias("latest"))
+    ranges = Window.partitionBy("passage").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("passage", "part", F.max("latest").over(ranges).alias("carried"))
+
+    inside = Window.partitionBy("part", "passage").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = placed.withColumn("near", F.max(writer).over(inside)).where("not writes").join(F.broadcast(carried), ["passage", "part"], "left")
+    return found.select(*quoted.columns, F.coalesce("near", "carried").alias("source"))
+
+
 def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", order_col: str = "sent", scope_col: str = "mailbox") -> DataFrame:
     """Link each message to the one it quotes, and order conversations by reply.
 
-    A quoted line points to the earliest message of the same mailbox that wrote
-    it, if that was sent before; case and spaces do not count.  The lowest level
-    of quotation that points to any message counts: a message answers the one
-    that most of its lines point to, the latest of several.  Returns a row for
+    A quoted line points to the latest message of the same mailbox that wrote it
+    and was sent before; case and spaces do not count.  So do all lines of one
+    level of quotation together, to the latest message that wrote just these.
+    The lowest level that points to any message counts: a message answers the
+    one that wrote all of it or else the one that most of its lines point to,
+    the latest of several.  Returns a row for
     each id: id, parent_id (null for the first message of a conversation),
     thread_id (that first message), depth (replies since then) and reply, the
     text without quotations.  Sorting a thread by depth and id puts every
@@ -41,18 +78,22 @@ def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
         F.col(id_col).alias("id"), F.col(order_col).alias("sent"), F.col(text_col).alias("text"), F.col(scope_col).cast("string").alias("scope")
     ).where("id is not null")
     named = named.groupBy("id").agg(F.min(F.struct("sent", "text", "scope")).alias("m")).select("id", "m.*")
-    parsed = quoted_lines(named).select(
-        "id", "sent", F.coalesce("scope", F.lit("")).alias("scope"), "lines",
-        F.expr("trim('\\n', array_join(transform(filter(lines, l -> l.level = 0), l -> l.line), '\\n'))").alias("reply"),
+    parsed = _passages(quoted_lines(named.withColumn("scope", F.coalesce("scope", F.lit(""))))).select(
+        "id", "sent", "passages", F.expr("trim('\\n', array_join(transform(filter(lines, l -> l.level = 0), l -> l.line), '\\n'))").alias("reply")
     ).checkpoint()
 
-    lines = parsed.select("id", "sent", "scope", F.explode("lines").alias("l")).withColumn("words", F.expr("trim(regexp_replace(lower(l.line), '\\\\s+', ' '))"))
-    lines = lines.where("words <> ''").withColumn("passage", F.xxhash64("words"))
-    written = lines.where("l.level = 0 and sent is not null").groupBy("scope", "passage").agg(F.min(F.struct("sent", "id")).alias("source"))
-    quoted = lines.where("l.level > 0").select("id", "sent", "scope", "passage", (-F.col("l.level")).alias("nearness"))
-    pointed = quoted.join(written, ["scope", "passage"]).where("source.sent < sent")
-    votes = pointed.groupBy("id", "nearness", "source").agg(F.count("*").alias("n"))
-    parents = votes.groupBy("id").agg(F.max(F.struct("nearness", "n", "source")).alias("best")).select("id", F.col("best.source.id").alias("parent_id"))
+    passages = parsed.where("sent is not null").select("id", "sent", F.inline("passages"))
+    written = passages.where("level = 0").select("passage", "sent", "id")
+    quoted = passages.where("level > 0").select("passage", "sent", "id", (-F.col("level")).alias("nearness"), "whole")
+    # Most passages were last written before they are quoted; only the others need the order of their writers.
+    span = written.groupBy("passage").agg(F.min("sent").alias("first"), F.max(F.struct("sent", "id")).alias("source"))
+    known = quoted.join(span, "passage").where("first < sent")
+    between = known.where("source.sent >= sent").select(quoted.columns)
+    rewritten = written.join(between.select("passage").distinct(), "passage", "left_semi")
+    pointed = known.where("source.sent < sent").select(*quoted.columns, "source").unionByName(_latest_before(between, rewritten))
+    votes = pointed.groupBy("id", "nearness", "whole", "source").agg(F.count("*").alias("n"))
+    best = F.max(F.struct("nearness", "whole", "n", "source")).alias("best")
+    parents = votes.groupBy("id").agg(best).select("id", F.col("best.source.id").alias("parent_id"))
 
     # Every message points at its parent, then at its parent's parent, then four up, and so on to the first message.
     # Only those that are not there yet are looked up again.

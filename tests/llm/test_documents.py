@@ -78,3 +78,19 @@ def test_deeper_quotations_find_the_thread(spark):
     ]
     found = {r.id: r.parent_id for r in reply_threads(spark.createDataFrame(rows, "message_id long, text string, sent long, mailbox string")).collect()}
     assert found == {1: None, 2: None, 3: 1, 4: 1, 5: 4}
+
+
+def test_quotations_point_to_the_latest_writer(spark):
+    rows = [
+        (1, "Thanks.", 1, "m"), (2, "Shall we meet?\nThanks.", 2, "m"), (3, "Thanks.", 3, "m"), (4, "> Thanks.\nWelcome.", 4, "m"), (5, "Thanks.", 5, "m"),
+        (6, "> Shall we meet?\n> Thanks.\nYes.", 6, "m"),
+    ]
+    # One frequent passage, in more ranges than one.
+    rows += [(k, "> Same here.\nSame here.", k // 2, "n") for k in range(100, 400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.id: r.parent_id for r in reply_threads(spark.createDataFrame(rows, "message_id long, text string, sent long, mailbox string")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [found[k] for k in range(1, 7)] == [None, None, None, 3, None, 2]
+    assert all(found[k] == (k // 2 * 2 - 1 if k > 101 else None) for k in range(100, 400))
