@@ -77,11 +77,11 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, hashes: bool = True) -> Words:
-    """Find the words of every row of a text column."""
+def split_words(column: pa.Array | pa.ChunkedArray, hashes: bool = True, between: np.ndarray = _SPACE) -> Words:
+    """Find the words of every row of a text column; `between` tells for each byte value whether it separates words."""
     data, rows = text_buffers(column)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[rows] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
@@ -117,7 +117,12 @@ def row_slices(batch: pa.RecordBatch, text: int, most: int = 4 << 20, rows: int
         at = to
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """What byte_hashes gives for the texts data[start:end], for sorted spans."""
+    return mix(_span_hashes(data, starts, ends, _BYTE_VALUES) + (ends - starts).astype(np.uint64))
+
+
 def byte_hashes(column: pa.Array) -> np.ndarray:
     """A hash of each value of a text column as a whole."""
     data, offsets = text_buffers(column)
-    return mix(_span_hashes(data, offsets[:-1], offsets[1:], _BYTE_VALUES) + np.diff(offsets).astype(np.uint64))
+    return span_hashes(data, offsets[:-1], offsets[1:])

@@ -32,6 +32,18 @@ def test_secrets_by_owner(spark):
     assert texts[2] == "see [secret] again" and texts[None] == "[secret]" and texts[7] is None
 
 
+def test_ordinary_repeats_of_live_values(spark):
+    live, short = "Zx81kQ9-live-value7", "hunter"
+    rows = [
+        (1, f"password = {live}. token: {short}", "a"), (2, f"é We use {live}.", "a"), (3, f"/get?k={live}&x=1 or a=b={short}", "a"), (4, f"{short}, hunters", "a"),
+        (5, f"We use {live}.", "b"), (6, "secret=shared1.", "a"), (7, "secret=shared1", "b"), (8, "secret=shared1", "c"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.row.doc_id: r.redacted for r in redact_secrets(docs).collect()}
+    assert [texts[k] for k in (2, 3, 4, 5)] == ["é We use [secret].", "/get?k=[secret]&x=1 or a=b=[secret]", "[secret], hunters", rows[4][1]]
+    assert [r.n_example for r in find_secrets(docs.where("doc_id > 5")).collect()] == [1, 1, 1]
+
+
 def test_fingerprints_add_up():
     a, b, both, turned, other = fingerprints(pa.array(["one two three", "four\nfive six", "one two three\nfour\nfive six", "five six\none two three\nfour", "one two four"]))[:, None]
     assert (both == turned).all() and (combine(a, b) == both).all() and (combine(both, b, remove=True) == a).all()
