@@ -130,7 +130,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     uses = scanned.select("row", "owner", "repository", F.explode("found").alias("use")).select("row", "owner", "repository", "use.*")
     by_owner = uses.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.min("owner").alias("one_owner"), F.max("owner").alias("other_owner"))
+    spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     live = spread.where(F.col("owners") <= most_owners)
 
     # Most words are no live value, so a filter comes before the exact comparison.
@@ -139,7 +139,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     repeats = texts.mapInArrow(lambda b: _repeats(b, bits.value), "id long, version long, start long, end long, value long").distinct()
     repeats = repeats.join(live, "value").withColumnRenamed("id", "r_id")
     repeats = scanned.select("row", "id", "version", "owner").join(repeats, "version").where(F.col("id").eqNullSafe(F.col("r_id")))
-    repeats = repeats.where("owner in (one_owner, other_owner)").withColumn("kind", F.lit(3))
+    repeats = repeats.join(by_owner.select("value", "owner"), ["value", "owner"], "left_semi").withColumn("kind", F.lit(3))
     # Of repeats inside each other, the longest counts.
     before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     repeats = repeats.withColumn("covered", F.coalesce(F.max("end").over(before) >= F.col("end"), F.lit(False))).where("not covered")

@@ -44,6 +44,13 @@ def test_ordinary_repeats_of_live_values(spark):
     assert [r.n_example for r in find_secrets(docs.where("doc_id > 5")).collect()] == [1, 1, 1]
 
 
+def test_repeats_by_each_of_several_owners(spark):
+    value = "Zx81kQ9-live-value7"
+    rows = [(k, f"token={value}", owner) for k, owner in enumerate("abc")] + [(k + 3, f"see {value}", owner) for k, owner in enumerate("abcd")]
+    found = {r.id: r.n_reuse for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_owners=3).collect()}
+    assert [found[k] for k in range(3, 7)] == [1, 1, 1, 0]
+
+
 def test_fingerprints_add_up():
     a, b, both, turned, other = fingerprints(pa.array(["one two three", "four\nfive six", "one two three\nfour\nfive six", "five six\none two three\nfour", "one two four"]))[:, None]
     assert (both == turned).all() and (combine(a, b) == both).all() and (combine(both, b, remove=True) == a).all()
