@@ -32,9 +32,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies, once; rows without an id stay."""
-    copies = near_copy_classes(docs).where("id <> class_id").select(F.col("id").alias("doc_id"))
-    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each class of near copies, once; rows without an id stay.
+
+    Different texts under one id are different documents.
+    """
+    copies = near_copy_classes(docs).where("not kept").select(F.col("id").alias("doc_id"), "version")
+    named = docs.where("doc_id is not null").withColumn("version", F.xxhash64("text"))
+    kept = named.join(copies, ["doc_id", "version"], "left_anti").dropDuplicates(["doc_id", "version"])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Give every node that has a link the smallest node it can reach.
 
-    links holds pairs of long ids in columns `a` and `b`, in any order, repeats
+    links holds pairs of ids, long or of another type with an order, in columns `a` and `b`, in any order, repeats
     and self-links allowed; rows with a null are ignored.  Returns `node` and
     `component`.  Links are rewired step by step until every node points at the
     smallest node of its component.  Each step is a few joins and is kept in

@@ -27,6 +27,7 @@ BANDS, BAND_ROWS = 48, 7
 BLOCK = 500
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_DOCUMENT = "struct<id:long, version:long>"
 
 
 def shingle_bags(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +112,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(block: pa.Table) -> pa.Table:
     """Link the documents of a block that are similar, each group by a tree of links instead of all its pairs."""
-    ids = np.asarray(block.column("id"))
+    ids = np.arange(block.num_rows)
     hashes, rows, counts = shingle_bags(block.column("text"))
     _, shingle = np.unique(hashes, return_inverse=True)
     total = np.bincount(rows, weights=counts, minlength=len(ids))
@@ -146,15 +147,18 @@ def _similar(block: pa.Table) -> pa.Table:
             keep = live[r_left]
             s_left, r_left, c_left = s_left[keep], r_left[keep], c_left[keep]
     a, b = (np.concatenate([x[k] for x in links]) if links else np.zeros(0, np.int64) for k in (0, 1))
-    return pa.table({"a": a, "b": b})
+    nodes = block.column("id").cast(pa.struct([("id", pa.int64()), ("version", pa.int64())]))
+    return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give each document the smallest id among the documents that chains of near copies tie it to.
 
     Two documents are near copies if the weighted Jaccard similarity of their
-    bags of five-word shingles is at least 0.8.  Returns `id` and `class_id`,
-    one row for each id; a document like no other is its own class.  A null or
+    bags of five-word shingles is at least 0.8.  Returns `id`, `version` (a hash
+    of the text), `class_id` and `kept`, true for one document of each class.
+    Rows with one id and different texts are different documents, and there is
+    one row for each document; one like no other is its own class.  A null or
     empty text is like no other; one of one to four words is like the texts
     with exactly these words.  Repeated rows count once, and rows without an id
     are left out.
@@ -164,8 +168,10 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spreads over many tasks, and a task returns links that connect its similar
     documents, never all their pairs.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id"))
-    signed = texts.mapInArrow(_sign, "id long, bag1 long, bag2 long, bands array<long>").checkpoint()
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")).alias("id")
+    )
+    signed = texts.mapInArrow(_sign, f"id {_DOCUMENT}, bag1 long, bag2 long, bands array<long>").checkpoint()
     full = signed.where("size(bands) > 0")
     bags = full.groupBy("bag1", "bag2").agg(F.min("id").alias("first"))
 
@@ -177,10 +183,11 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = groups.join(chunks, "component").withColumn("chunk", F.expr("pmod(xxhash64(node), chunks)").cast("int"))
     spread = placed.select("component", "node", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
     blocks = spread.select(F.col("node").alias("id"), "component", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"))
-    compared = texts.dropDuplicates(["id"]).join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, "a long, b long")
+    compared = texts.dropDuplicates(["id"]).join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
     linked = connected_components(compared)
 
     classes = bags.join(linked, F.col("first") == F.col("node"), "left").select(
         "bag1", "bag2", F.coalesce("component", "first").alias("class_id")
     )
-    return signed.join(classes, ["bag1", "bag2"], "left").groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))
+    found = signed.join(classes, ["bag1", "bag2"], "left").groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))
+    return found.select("id.id", "id.version", F.col("class_id.id").alias("class_id"), (F.col("id") == F.col("class_id")).alias("kept"))

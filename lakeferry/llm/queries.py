@@ -99,7 +99,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to; one document of each is kept."""
     found = near_copy_classes(_table(spark, root, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "kept")
 
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_near_copies
 from lakeferry.llm.near_copies import bag_minhash, near_copy_classes, shingle_bags
 from lakeferry.llm.passages import remove_repeated_passages
 from lakeferry.llm.vector_links import encode, estimate, link_vectors
@@ -77,6 +78,13 @@ def test_near_copies(spark, rows):
     assert len(found) == len(label) > len(set(label.values()))
 
 
+def test_documents_that_share_an_id(spark):
+    one, two = (" ".join(f"{w}{k}" for k in range(40)) for w in "xy")
+    docs = spark.createDataFrame([(1, one), (5, one), (5, two), (5, two), (7, two), (8, "z"), (8, None)], "doc_id long, text string")
+    kept = keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, one), (5, two), (8, ""), (8, "z")]
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = ["a b c d e f g " * 9 + " ".join(map(str, range(50))), "a b c d e f g " * 5 + " ".join(map(str, range(60))), ""]
     signs = bag_minhash(*shingle_bags(texts_array(texts)), 3, 4096)
