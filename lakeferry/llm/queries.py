@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.checkpoints import checkpoint_folder
 from lakeferry.llm.fingerprints import compare_with_next
+from lakeferry.llm.merkle_manifest import read_proofs, write_manifest
 from lakeferry.llm.near_copies import near_copy_classes
 from lakeferry.llm.packing import pack_documents
 from lakeferry.llm.passage_quality import fit_quality, score_quality
@@ -107,3 +108,14 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     decoded = decode_pieces(encode_pieces(_table(spark, root, "documents"), model), model)
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Seal the documents in a manifest and check a copy in which every seventh or so has a wrong length."""
+    path = shared_folder(spark)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    write_manifest(_table(spark, root, "documents"), path, copy={"n_chars": F.col("n_chars") + changed.cast("int")})
+    siblings = F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), "")
+    return read_proofs(spark, path).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
+    )
