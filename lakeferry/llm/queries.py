@@ -21,8 +21,10 @@ from lakeferry.llm.near_copies import near_copy_classes
 from lakeferry.llm.packing import pack_documents
 from lakeferry.llm.passage_quality import fit_quality, score_quality
 from lakeferry.llm.passages import remove_repeated_passages
+from lakeferry.llm.personal_data import find_personal_data
 from lakeferry.llm.piece_encoding import decode_pieces, encode_pieces
 from lakeferry.llm.secrets import find_secrets
+from lakeferry.llm.source_divergence import source_divergence as compare_sources
 from lakeferry.llm.token_files import read_token_files, write_token_files
 from lakeferry.llm.vector_links import link_vectors
 
@@ -119,3 +121,14 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     return read_proofs(spark, path).select(
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
     )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which terms each one overuses."""
+    return compare_sources(_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses and numbers in documents that may point to a person."""
+    found = find_personal_data(_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), *(c for c in found.columns if c.startswith("n_")), F.sha2("base_spans", 256).alias("base_sha256"), "spans")
