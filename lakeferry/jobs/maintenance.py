@@ -39,7 +39,7 @@ def bounded_batch(column: str, max_rows: int) -> Callable[[DataFrame], DataFrame
     """Limit a batch to its ``max_rows`` smallest change values, extended to all ties of the last."""
 
     def limit(df: DataFrame) -> DataFrame:
-        bound = df.select(column).orderBy(column).limit(max_rows).agg(F.max(column)).first()[0]
+        bound = df.select(column).orderBy(column).limit(max_rows).agg(F.max(column).cast("string")).first()[0]
         return df if bound is None else df.where(F.col(column) <= typed_literal(bound, df.schema[column].dataType))
 
     return limit

@@ -4,12 +4,15 @@ A run logs START, EXTRACTION START, EXTRACTED, TRANSFORMED and LOADED (or
 FAILED) to the run history.  The batch is the source in full mode, and the
 rows strictly above the resumed watermark in append and upsert modes.
 
-Incremental batches are staged once as Parquet under the shared checkpoint
-folder: the upsert reads its batch three times (touched partitions, keys,
-rows), and a staged batch cannot change between those reads or when a task
-is retried after a lost executor.  Counts and the new watermark come from the
-same pass that stages or writes the rows (``observe``), never from a second
-scan.
+The batch of an upsert is staged once as Parquet under the shared checkpoint
+folder: the upsert reads it three times (touched partitions, keys, rows), and a
+staged batch cannot change between those reads or when a task is retried after a
+lost executor.  An append writes its batch straight to the target.  Counts and the
+new watermark come from the same pass that stages or writes the rows
+(``observe``), never from a second scan.
+
+A batch that lacks a column of its target is refused before any write, even if it
+has no rows; a new column is taken over.
 
 Ordering of data and history: data is written first, LOADED second.  A run
 that stops in between has no LOADED event, so the next run resumes from the
@@ -24,7 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType, TimestampType
 
 from lakeferry.functions.derive import InvalidExpression, check_expressions, derive_columns
 from lakeferry.history.events import EXTRACTED, EXTRACTION_START, FAILED, LOADED, TRANSFORMED
@@ -105,11 +108,24 @@ def extract_batch(ws: Workspace, mapping: Mapping, watermark, incremental: bool)
 
 
 def _observed(df: DataFrame, cdc_column: str) -> tuple[DataFrame, Observation]:
+    """Count the rows and find the greatest change value while they are written.
+
+    A time leaves Spark as wall-clock time of the session's zone, as the host's
+    zone would shift it otherwise.
+    """
     obs = Observation()
     change = typed_change_column(df, cdc_column) if cdc_column in df.columns else F.lit(None)
+    if cdc_column in df.columns and isinstance(df.schema[cdc_column].dataType, (DateType, TimestampType)):
+        change = change.cast("timestamp_ntz")
     return df.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(change).alias("high")), obs
 
 
+def transform_batch(batch: DataFrame, mapping: Mapping) -> DataFrame:
+    """Add the partition columns, then apply the mapping's own SQL over the result."""
+    batch = derive_columns(batch, mapping.partition_strategy)
+    return sql_over_batch(batch, mapping.load_query) if mapping.load_query else batch
+
+
 def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: bool | None = None,
                 adjust_batch: Callable[[DataFrame], DataFrame] | None = None,
                 after_write: Callable[[], None] | None = None,
@@ -144,31 +160,32 @@ def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: b
         cols = list(source.columns)
         target = ws.target(mapping)
 
-        if incremental:
+        if incremental and mapping.mode == UPSERT:
             staged = ws.stage_path(f"batch-{mapping.mapping_id}")
             observed, obs = _observed(source, mapping.cdc_column)
             observed.write.mode("errorifexists").parquet(staged)
             m = obs.get
             count, high = int(m["rows"]), m["high"]
             batch = spark.read.schema(source.schema).parquet(staged)
-            run.record(EXTRACTED, cols=cols, count=count, defer=True)
         else:
             batch = source
-            run.record(EXTRACTED, cols=cols, defer=True)
+            if incremental and source.isEmpty():
+                count = 0
+        run.record(EXTRACTED, cols=cols, count=count, defer=True)
 
-        batch = derive_columns(batch, mapping.partition_strategy)
-        if mapping.load_query:
-            batch = sql_over_batch(batch, mapping.load_query)
+        if staged is None:
+            batch, obs = _observed(batch, mapping.cdc_column)
+        batch = transform_batch(batch, mapping)
         run.record(TRANSFORMED, cols=cols, count=count)
 
+        if incremental:
+            schema = target_schema or (target.merged_schema(spark, batch.schema) if isinstance(target, FileTarget) else batch.schema)
+            batch = align_to_schema(batch, schema)
         if incremental and count == 0:
             new_mark = _wm_text(watermark)
         else:
-            if incremental:
-                _load(ws, mapping, target, batch, moves, target_schema, run.replication_id)
-            else:
-                batch, obs = _observed(batch, mapping.cdc_column)
-                _load(ws, mapping, target, batch, moves, target_schema, run.replication_id, full=True)
+            _load(ws, mapping, target, batch, moves, run.replication_id, full=not incremental)
+            if staged is None:
                 m = obs.get
                 count, high = int(m["rows"]), m["high"]
             new_mark = _wm_text(high) if high is not None else _wm_text(watermark)
@@ -184,25 +201,23 @@ def run_mapping(ws: Workspace, mapping: Mapping, *, moves: bool = False, full: b
             ws.release(staged)
 
 
-def _load(ws: Workspace, mapping: Mapping, target, batch: DataFrame, moves: bool, target_schema,
-          tag: str, full: bool = False) -> None:
+def _load(ws: Workspace, mapping: Mapping, target, batch: DataFrame, moves: bool, tag: str, full: bool = False) -> None:
     spark = ws.spark
-    mode = FULL if full else mapping.mode
-    if mode == FULL:
-        if isinstance(target, FileTarget):
+    files = isinstance(target, FileTarget)
+    if full or mapping.mode == FULL:
+        if files:
             target.overwrite(batch, tag=_safe_tag(tag))
         else:
             target.overwrite(batch)
         return
-    schema = target_schema or (target.merged_schema(spark, batch.schema) if isinstance(target, FileTarget) else batch.schema)
-    if mode == APPEND:
-        target.append(align_to_schema(batch, schema))
-        return
-    keys = mapping.keys
-    if isinstance(target, FileTarget) and target.partition_columns:
-        upsert_partitioned(spark, target, batch, keys, schema, moves=moves)
-    elif isinstance(target, FileTarget):
-        upsert_unpartitioned(spark, target, batch, keys, schema, tag=_safe_tag(tag))
+    if files:
+        target.widen(spark, batch.schema)
+    if mapping.mode == APPEND:
+        target.append(batch)
+    elif files and target.partition_columns:
+        upsert_partitioned(spark, target, batch, mapping.keys, batch.schema, moves=moves)
+    elif files:
+        upsert_unpartitioned(spark, target, batch, mapping.keys, batch.schema, tag=_safe_tag(tag))
     else:
         raise Rejected("upsert_to_database")
 

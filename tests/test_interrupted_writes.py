@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,16 +13,22 @@ from lakeferry.operators.merge import SchemaMismatch
 from lakeferry.sinks.files import FileTarget, replace_table
 
 
-@pytest.mark.parametrize("complete", [True, False])
-def test_a_replace_stopped_between_its_renames_loses_nothing(spark, scratch_dir, complete):
+def test_a_replace_stopped_between_its_renames_loses_nothing(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     replace_table(spark, spark.range(3), path, "parquet")
-    if complete:
-        spark.range(5).write.parquet(f"{path}.next-a")
+    spark.range(5).write.parquet(f"{path}.next-a")
     os.rename(path, f"{path}.prev-a")
     spark.range(9).write.parquet(f"{path}.next-z")  # left by another stopped write
-    rows = FileTarget(path).read(spark, spark.range(1).schema).count()
-    assert rows == (5 if complete else 3)
+    assert FileTarget(path).read(spark, spark.range(1).schema).count() == 5
+
+
+def test_a_deleted_table_stays_deleted(spark, scratch_dir):
+    target = FileTarget(os.path.join(scratch_dir, "t"))
+    target.overwrite(spark.range(3))
+    target.overwrite(spark.range(3, 6))
+    shutil.rmtree(target.path)
+    target.append(spark.range(9, 10))
+    assert [r.id for r in target.read(spark).collect()] == [9]
 
 
 def test_a_column_that_the_source_lost_is_refused(spark, scratch_dir):
