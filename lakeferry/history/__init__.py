@@ -1,5 +1,6 @@
 """Run history: an append-only log of status events, and views derived from it."""
 
+from lakeferry.history.compaction import compact_log, moved_events
 from lakeferry.history.events import (
     EVENT_SCHEMA,
     STATUS_ORDER,
@@ -16,6 +17,8 @@ from lakeferry.history.events import (
 from lakeferry.history.status import run_status_current, resume_watermark, watermark_for
 
 __all__ = [
+    "compact_log",
+    "moved_events",
     "EVENT_SCHEMA",
     "STATUS_ORDER",
     "START",

@@ -7,7 +7,8 @@ log survives crashes and concurrent readers; current state is derived from it
 by aggregation (see ``status.py``).
 
 The log is a Parquet table at a path.  Each event is one small append; the
-table stays small (a few rows per run) whatever the size of the data copied.
+table stays small (a few rows per run) whatever the size of the data copied, and
+``compaction.py`` shortens it to what later runs need.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.sources.files import path_exists
+from lakeferry.sinks.files import recover_replace
+from lakeferry.sources.files import _hadoop_path, path_exists
 
 START = "START"
 EXTRACTION_START = "EXTRACTION START"
@@ -100,7 +102,18 @@ class RunLog:
         self._next_id: int | None = None
         self._last_start: dict[int, dt.datetime] = {}
 
+    @property
+    def moved_path(self) -> str:
+        """Where compaction puts events that later runs do not need."""
+        return f"{self.path}.moved"
+
+    def _top_moved(self) -> int:
+        pattern, fs = _hadoop_path(self.spark, f"{self.moved_path}/upto=*")
+        names = [s.getPath().getName() for s in fs.globStatus(pattern) or []]
+        return max((int(n.removeprefix("upto=").partition("-")[0]) for n in names), default=0)
+
     def events(self) -> DataFrame:
+        recover_replace(self.spark, self.path)
         live = (self.spark.read.schema(EVENT_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path)
                 else None)
         if self.archive is None:
@@ -110,7 +123,7 @@ class RunLog:
     def _allocate_id(self) -> int:
         if self._next_id is None:
             top = self.events().agg(F.max("event_id")).first()[0]
-            self._next_id = (top or 0) + 1
+            self._next_id = max(top or 0, self._top_moved()) + 1
         value = self._next_id
         self._next_id += 1
         return value
@@ -129,7 +142,7 @@ class RunLog:
             top_id, top_start = self.events().agg(
                 F.max("event_id"), F.max(F.when(F.col("mapping_id") == mapping_id, F.col("created_at")))).first()
             if self._next_id is None:
-                self._next_id = (top_id or 0) + 1
+                self._next_id = max(top_id or 0, self._top_moved()) + 1
             if last is None:
                 last = top_start
         if last is not None and now <= last:
@@ -146,5 +159,6 @@ class RunLog:
         )
 
     def write_rows(self, rows: list[tuple]) -> None:
+        recover_replace(self.spark, self.path)
         (self.spark.createDataFrame(rows, EVENT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path))

@@ -4,7 +4,9 @@ from lakeferry.jobs.context import Workspace, RunOutcome, Rejected, SourceMissin
 from lakeferry.jobs.replicate import run_mapping, extract_batch, validate_mapping
 from lakeferry.jobs.upsert import upsert_partitioned, upsert_unpartitioned, drop_partitions
 from lakeferry.jobs.bootstrap import TrialNotVerified, bootstrap_mapping, trial_sample, verify_copy, mark_established
+from lakeferry.jobs.deletes import propagate_deletes
 from lakeferry.jobs.file_drop import load_file_drop
+from lakeferry.jobs.layout import change_partitions
 from lakeferry.jobs.retry import retry_failed
 from lakeferry.jobs.replicate_all import replicate_all
 from lakeferry.jobs.maintenance import compact_latest, catch_up, monthly_backfill, repair_partitions
@@ -22,6 +24,8 @@ __all__ = [
     "drop_partitions",
     "TrialNotVerified",
     "bootstrap_mapping",
+    "propagate_deletes",
+    "change_partitions",
     "load_file_drop",
     "retry_failed",
     "trial_sample",

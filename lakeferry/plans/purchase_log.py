@@ -56,3 +56,44 @@ def status_transitions(log: DataFrame, key: str = "id") -> DataFrame:
              .where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status"))))
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct(key).alias("purchases"))
+
+
+def version_history(log: DataFrame, key: str = "id", change_column: str = "updated_at") -> DataFrame:
+    """Each version of a key with the period in which it held.
+
+    A version holds from its change time until that of the next one
+    (``valid_to``, NULL for the current version).  One without a change time
+    comes first.  Repeated rows count once; of different rows with one key and
+    change time only the greatest in version order stays.
+
+    The versions of a key are ordered month by month, so a key with very many
+    versions is spread over tasks; only the first change time of each month
+    is compared across months.
+    """
+    month = F.coalesce(F.trunc(change_column, "month"), F.lit("0001-01-01").cast("date"))
+    rest = [c for c in (*VERSION_ORDER, *log.columns) if c not in (key, change_column)]
+    placed = log.withColumn("_month", month).repartition(key, "_month")
+    versions = placed.groupBy(key, "_month", change_column).agg(F.max(F.struct(*dict.fromkeys(rest))).alias("_row"))
+    within = Window.partitionBy(key, "_month").orderBy(F.col(change_column).asc_nulls_first())
+    versions = versions.withColumn("_next", F.lead(change_column).over(within))
+    months = placed.groupBy(key, "_month").agg(F.min(change_column).alias("_first"))
+    months = months.select(key, "_month", F.lead("_first").over(Window.partitionBy(key).orderBy("_month")).alias("_later"))
+    until = F.coalesce("_next", "_later")
+    columns = [F.col(c) if c in (key, change_column) else F.col(f"_row.{c}").alias(c) for c in log.columns]
+    return versions.join(months, [key, "_month"]).select(*columns, until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
+def buyers_without_account(log: DataFrame, replica: DataFrame, users: DataFrame, watermark) -> DataFrame:
+    """Buyers of landed purchases whose number no replicated account has, and why.
+
+    ``waiting``: the next incremental run of the accounts brings one.
+    ``missed``: the source has one, but its change time is not above the
+    watermark.  ``no_account``: the source has none.
+    """
+    number = "mobile_number"
+    buyers = log.where(F.col(number).isNotNull()).select(number, "id").distinct().groupBy(number).agg(F.count("*").alias("purchases"))
+    above = F.lit(False) if watermark is None else F.col("updated_at") > typed_literal(watermark, users.schema["updated_at"].dataType)
+    known = users.groupBy(number).agg(F.max(F.coalesce(above, F.lit(False))).alias("_waiting"))
+    cause = F.when(F.col("_waiting"), "waiting").when(~F.col("_waiting"), "missed").otherwise("no_account")
+    lacking = buyers.join(replica.select(number), number, "left_anti").join(known, number, "left")
+    return lacking.select(number, "purchases", cause.alias("cause"))

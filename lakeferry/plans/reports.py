@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.derive import derive_columns
 from lakeferry.history.status import resume_watermark, run_status_current, watermark_for
+from lakeferry.operators.asof import latest_before
 from lakeferry.operators.incremental import incremental_filter
 from lakeferry.operators.merge import key_anti_join
 from lakeferry.operators.transform import sql_over_batch
@@ -263,3 +264,25 @@ def report_run_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 def report_purchase_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return log_checks.status_transitions(Lake(spark, root).table("purchase_log"))
+
+
+def report_purchase_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return log_checks.version_history(Lake(spark, root).table("purchase_log"))
+
+
+def report_landed_purchases_without_account(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return log_checks.buyers_without_account(lake.table("purchase_log"), lake.table("users_replica"), lake.table("app_users"),
+                                             lake.watermark(USERS_MAPPING))
+
+
+def report_partition_write_audit(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return run_reports.partition_write_audit(lake.table("run_events"), lake.table("table_mappings"), lake.table("target_file_listings"))
+
+
+def report_purchases_with_account(spark: SparkSession, root: str) -> DataFrame:
+    """The account that most likely made each purchase: the newest one with its number at that time."""
+    lake = Lake(spark, root)
+    found = latest_before(lake.table("purchases"), lake.table("app_users"), "mobile_number", "created_at")
+    return found.withColumnRenamed("state_id", "account_id")

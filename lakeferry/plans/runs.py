@@ -243,3 +243,26 @@ def run_throughput(events: DataFrame) -> DataFrame:
     )
     return out.withColumn("rows_per_second", F.when(F.col("seconds_loaded") > 0,
                                                      F.col("rows_loaded") / F.col("seconds_loaded")))
+
+
+def partition_write_audit(events: DataFrame, mappings: DataFrame, listings: DataFrame) -> DataFrame:
+    """What each finished upsert run did to each partition of its target.
+
+    Compares the target's files before and after the write.  A file is the same
+    only if its partition, name, size and time are; listed twice it counts once.
+    """
+    upserts = mappings.where(F.col("cdc_type") == UPSERT).select("mapping_id")
+    runs = (events.where(F.col("status").isin(LOADED, FAILED)).join(upserts, "mapping_id", "left_semi")
+            .groupBy("replication_id").agg(F.max(F.col("status") == LOADED).alias("_loaded")))
+    files = (listings.join(runs, "replication_id", "left_semi")
+             .groupBy("replication_id", "partition_path", "file_name", "size_bytes", "modified_at")
+             .agg(F.max(F.col("taken") == "before").alias("_before"), F.max(F.col("taken") == "after").alias("_after")))
+    counts = files.groupBy("replication_id", "partition_path").agg(
+        F.count_if("_before").alias("files_before"), F.count_if("_after").alias("files_after"),
+        F.count_if(F.col("_before") & F.col("_after")).alias("files_kept"))
+    kept = (F.col("files_before") == F.col("files_kept")) & (F.col("files_after") == F.col("files_kept"))
+    outcome = (F.when(F.col("files_before") == 0, "created").when(F.col("files_after") == 0, "dropped")
+               .when(kept, "left_alone").otherwise("rewritten"))
+    return counts.join(runs, "replication_id").select(
+        "replication_id", "partition_path", F.when(F.col("_loaded"), LOADED).otherwise(FAILED).alias("run_status"),
+        "files_before", "files_after", "files_kept", outcome.alias("outcome"))

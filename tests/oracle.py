@@ -11,7 +11,7 @@ from importlib import resources
 import duckdb
 
 TABLES = ["app_users", "users_replica", "user_file_rows", "purchases", "purchase_log", "table_mappings",
-          "run_events"]
+          "run_events", "target_file_listings"]
 
 
 def sql_text(package: str, name: str) -> str:
