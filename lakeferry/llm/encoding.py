@@ -1,4 +1,4 @@
-"""Token ids of whole Arrow text columns, for vocabulary files of the tokenizers library."""
+"""Token ids of whole text columns, for vocabulary files of the tokenizers library."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from lakeferry.llm.words import text_buffers
 
-_MOST_KNOWN = 400_000
+_MOST_KNOWN = 100_000
 
 #: Byte-level vocabularies write a byte as the character of that number if it is printable, and the others, in order, from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.components import connected_components
@@ -151,6 +151,17 @@ def _similar(block: pa.Table) -> pa.Table:
     return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
 
 
+def _chunked(nodes: DataFrame, chunk: str, chunks: str) -> DataFrame:
+    """Deal the documents of each group out to chunks of about BLOCK documents; adds a document's chunk and their number."""
+    number = nodes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(chunks))
+    return nodes.join(number, "component").withColumn(chunk, F.expr(f"pmod(xxhash64(node), {chunks})").cast("int"))
+
+
+def _all(chunks: str) -> Column:
+    """One row for each chunk."""
+    return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
+
+
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give each document the smallest id among the documents that chains of near copies tie it to.
 
@@ -166,7 +177,9 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Equal bags are represented by one document from the start.  Groups that
     bands tie together are compared in blocks of bounded size, so a large group
     spreads over many tasks, and a task returns links that connect its similar
-    documents, never all their pairs.
+    documents, never all their pairs.  Documents that are linked already are not
+    compared again, so the texts moved grow with a group of near copies and
+    not with its square.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")).alias("id")
@@ -179,12 +192,26 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("most > least")
     groups = connected_components(banded.join(firsts, "band").select("id", "least"), "id", "least").checkpoint()
 
-    chunks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
-    placed = groups.join(chunks, "component").withColumn("chunk", F.expr("pmod(xxhash64(node), chunks)").cast("int"))
-    spread = placed.select("component", "node", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-    blocks = spread.select(F.col("node").alias("id"), "component", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"))
-    compared = texts.dropDuplicates(["id"]).join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
-    linked = connected_components(compared)
+    unique = texts.dropDuplicates(["id"])
+
+    def compare(blocks: DataFrame) -> DataFrame:
+        return unique.join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
+
+    # First each chunk of a group on its own, together with the group's first document: that mostly links them all.
+    placed = _chunked(groups, "chunk", "chunks")
+    own = placed.select(F.col("node").alias("id"), "component", F.col("chunk").alias("x"), F.lit(0).alias("y"))
+    lead = placed.where("node = component").select(F.col("node").alias("id"), "component", _all("chunks").alias("x"), F.lit(0).alias("y"))
+    linked = connected_components(compare(own.union(lead))).withColumnRenamed("component", "part").checkpoint()
+
+    # Then the documents outside a group's largest part with all of the group.
+    parts = placed.where("chunks > 1").join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
+    rest = _chunked(parts.join(largest, "component").where("part <> largest"), "r_chunk", "r_chunks")
+    others = parts.join(rest.select("component", "r_chunks").distinct(), "component")
+    blocks = rest.select(F.col("node").alias("id"), "component", F.col("r_chunk").alias("x"), _all("chunks").alias("y"))
+    blocks = blocks.union(others.select(F.col("node").alias("id"), "component", _all("r_chunks").alias("x"), F.col("chunk").alias("y")))
+    linked = connected_components(compare(blocks).union(linked.select("node", "part")))
 
     classes = bags.join(linked, F.col("first") == F.col("node"), "left").select(
         "bag1", "bag2", F.coalesce("component", "first").alias("class_id")

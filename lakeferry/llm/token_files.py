@@ -7,7 +7,8 @@ consecutive documents in ascending order of their ids:
     | first document id (8 bytes, signed) | document ids less the first (Elias-Fano)
     | end of each document's token ids (Elias-Fano) | the token ids
 
-Numbers are little-endian.  File names sort in the order of the documents.
+Numbers are little-endian.  No two files overlap in their document ids, but for
+one id that many rows share.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm.elias_fano import EliasFano
@@ -90,22 +91,30 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first document id and the number of token ids of each file."""
     for batch in batches:
-        sizes = [sum(len(b.ids) for b in read_blocks(x.as_buffer())) for x in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], ["path", "size"])
+        rows = []
+        for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if blocks := list(read_blocks(content.as_buffer())):
+                rows.append((path, blocks[0].first_id, sum(len(b.ids) for b in blocks)))
+        columns = list(zip(*rows, strict=True)) or [(), (), ()]
+        types = (pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["path", "first", "size"])
 
 
 def _documents(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "n_tokens", "ids_crc32", "ids"]
+    """The documents of each file; `start` counts from the beginning of the file."""
+    names = ["path", "doc_id", "start", "n_tokens", "ids_crc32", "ids"]
     for batch in batches:
-        for content, start in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+        for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            start = 0
             for block in read_blocks(content.as_buffer()):
                 ends = block.ends.decode().astype(np.int64)
                 starts = np.append(0, ends[:-1])
                 wide = block.ids.astype("<u4")
                 sums = np.array([crc32(wide[a:b]) for a, b in zip(starts, ends, strict=True)], dtype=np.int64)
                 columns = [block.doc_ids.decode().astype(np.int64) + block.first_id, starts + start, ends - starts, sums]
-                arrays = [pa.array(x) for x in columns]
+                arrays = [pa.repeat(path, len(ends)), *map(pa.array, columns)]
                 if with_ids:
                     arrays.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(wide.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(arrays, names=names[: len(arrays)])
@@ -117,15 +126,16 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
 
     Returns doc_id, start (the number of token ids in all documents before it),
     n_tokens, ids_crc32 (of the ids as little-endian unsigned 32-bit integers)
-    and, with with_ids=True, ids.  One number for each file passes through the
-    driver.
+    and, with with_ids=True, ids.
     """
     files = spark.read.format("binaryFile").load(path)
-    sizes = sorted(files.select("path", "content").mapInArrow(_heads, "path string, size long").collect())
-    starts, total = [], 0
-    for name, size in sizes:
-        starts.append((name, total))
-        total += size
-    begun = F.broadcast(spark.createDataFrame(starts, "path string, start long"))
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return files.join(begun, "path").select("content", "start").mapInArrow(lambda b: _documents(b, with_ids), schema)
+    heads = files.select("path", "content").mapInArrow(_heads, "path string, first long, size long").checkpoint()
+    # Files in the order of their documents, whatever their names; offsets add up within ranges of files, then across them.
+    placed = heads.repartitionByRange("first", "path").withColumn("part", F.spark_partition_id()).checkpoint()
+    ranges = placed.groupBy("part").agg(F.sum("size").alias("total"))
+    earlier = (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("earlier")
+    running = F.sum("size").over(Window.partitionBy("part").orderBy("first", "path")) - F.col("size")
+    begun = placed.withColumn("within", running).join(ranges.select("part", earlier), "part").select("path", (F.col("within") + F.col("earlier")).alias("begun"))
+    schema = "path string, doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    documents = files.select("path", "content").mapInArrow(lambda b: _documents(b, with_ids), schema)
+    return documents.join(begun, "path").withColumn("start", F.col("start") + F.col("begun")).drop("path", "begun")

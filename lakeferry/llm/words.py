@@ -1,4 +1,4 @@
-"""Word and phrase hashes of whole Arrow text columns, computed with numpy.
+"""Word and phrase hashes of whole text columns, computed with numpy.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return.  Equal words have equal hashes in every process.

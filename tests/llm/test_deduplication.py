@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_near_copies
+from lakeferry.llm import near_copies
 from lakeferry.llm.near_copies import bag_minhash, near_copy_classes, shingle_bags
 from lakeferry.llm.passages import remove_repeated_passages
 from lakeferry.llm.vector_links import encode, estimate, link_vectors
@@ -78,6 +79,18 @@ def test_near_copies(spark, rows):
     assert len(found) == len(label) > len(set(label.values()))
 
 
+def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
+    """Each text of a chain is like its neighbours only, and blocks are too small to hold them all."""
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    words, rows = [f"w{k}" for k in range(100)], []
+    for k in range(40):
+        words[(k * 37) % 100] = f"new{k}"
+        rows.append((k, " ".join(words)))
+    rows += [(100 + k, " ".join([*(f"v{j}" for j in range(200)), f"end{k}"])) for k in range(30)]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.class_id for r in found} == {k: 100 * (k >= 100) for k, _ in rows}
+
+
 def test_documents_that_share_an_id(spark):
     one, two = (" ".join(f"{w}{k}" for k in range(40)) for w in "xy")
     docs = spark.createDataFrame([(1, one), (5, one), (5, two), (5, two), (7, two), (8, "z"), (8, None)], "doc_id long, text string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from itertools import pairwise
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -16,7 +17,7 @@ from lakeferry.llm.encoding import ColumnEncoder
 from lakeferry.llm.packing import pack_documents, plan_sequences
 from lakeferry.llm.piece_encoding import PieceModel, best_states, decode_pieces, encode_pieces
 from lakeferry.llm.queries import tokenizer_file
-from lakeferry.llm.token_files import read_token_files, write_token_files
+from lakeferry.llm.token_files import read_token_files, write_block, write_token_files
 
 TEXTS = ["Hello, WORLD's x²½ İ, ΑΣ. <|endoftext|>foo é, ", None, "", "한글 하 \x1c a\x85b 12ab,, ...!! ﬁ ʼn ŉ", "word " * 9000, "b" * 5000, "Hello, world"]
 
@@ -64,6 +65,15 @@ def test_token_files(spark, docs, vocabulary, scratch_dir):
     assert sorted(map(tuple, read_token_files(spark, path, with_ids=True).collect())) == expected
 
 
+def test_files_are_ordered_by_their_documents(spark, scratch_dir):
+    """A task's thousandth file has a name that sorts before its hundredth."""
+    for k, name in enumerate(["part-0-c100.txt", "part-0-c101.txt", "part-0-c1000.txt", "part-0-c1001.txt"]):
+        block = write_block(np.array([10 * k, 10 * k + 1]), np.array([0, k + 1, 2 * k + 3]), np.arange(2 * k + 3, dtype=np.uint32))
+        Path(scratch_dir, name).write_bytes(block + b"\n")
+    found = sorted((r.doc_id, r.start, r.n_tokens) for r in read_token_files(spark, scratch_dir).collect())
+    assert found == [(0, 0, 1), (1, 1, 2), (10, 3, 2), (11, 5, 3), (20, 8, 3), (21, 11, 4), (30, 15, 4), (31, 19, 5)]
+
+
 def test_packing(docs, vocabulary):
     pieces = pack_documents(docs, vocabulary, ids=True).collect()
     encoder = ColumnEncoder(vocabulary)
