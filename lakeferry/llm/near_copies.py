@@ -192,7 +192,8 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("most > least")
     groups = connected_components(banded.join(firsts, "band").select("id", "least"), "id", "least").checkpoint()
 
-    unique = texts.dropDuplicates(["id"])
+    # Only texts that may have a copy are needed from here on; they are kept, as they are read twice.
+    unique = texts.join(groups.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
     def compare(blocks: DataFrame) -> DataFrame:
         return unique.join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
