@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.components import connected_components
+from lakeferry.llm.tables import stored
 from lakeferry.llm.words import mix, phrase_hashes, row_slices, split_words
 
 SHINGLE = 5
@@ -192,16 +193,14 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("most > least")
     groups = connected_components(banded.join(firsts, "band").select("id", "least"), "id", "least").checkpoint()
 
-    unique = texts.dropDuplicates(["id"])
-
-    def compare(blocks: DataFrame) -> DataFrame:
-        return unique.join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
+    def compare(members: DataFrame) -> DataFrame:
+        return members.groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
 
     # First each chunk of a group on its own, together with the group's first document: that mostly links them all.
     placed = _chunked(groups, "chunk", "chunks")
     own = placed.select(F.col("node").alias("id"), "component", F.col("chunk").alias("x"), F.lit(0).alias("y"))
     lead = placed.where("node = component").select(F.col("node").alias("id"), "component", _all("chunks").alias("x"), F.lit(0).alias("y"))
-    linked = connected_components(compare(own.union(lead))).withColumnRenamed("component", "part").checkpoint()
+    linked = connected_components(compare(texts.dropDuplicates(["id"]).join(own.union(lead), "id"))).withColumnRenamed("component", "part").checkpoint()
 
     # Then the documents outside a group's largest part with all of the group.
     parts = placed.where("chunks > 1").join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
@@ -211,7 +210,9 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     others = parts.join(rest.select("component", "r_chunks").distinct(), "component")
     blocks = rest.select(F.col("node").alias("id"), "component", F.col("r_chunk").alias("x"), _all("chunks").alias("y"))
     blocks = blocks.union(others.select(F.col("node").alias("id"), "component", _all("r_chunks").alias("x"), F.col("chunk").alias("y")))
-    linked = connected_components(compare(blocks).union(linked.select("node", "part")))
+    # These are few as a rule, and Spark then finds their texts without moving the others.
+    members = texts.join(stored(blocks), "id").dropDuplicates(["id", "component", "x", "y"])
+    linked = connected_components(compare(members).union(linked.select("node", "part")))
 
     classes = bags.join(linked, F.col("first") == F.col("node"), "left").select(
         "bag1", "bag2", F.coalesce("component", "first").alias("class_id")

@@ -8,7 +8,6 @@ files come from the folder in the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from lakeferry.llm.personal_data import find_personal_data
 from lakeferry.llm.piece_encoding import decode_pieces, encode_pieces
 from lakeferry.llm.secrets import find_secrets
 from lakeferry.llm.source_divergence import source_divergence as compare_sources
+from lakeferry.llm.tables import shared_folder
 from lakeferry.llm.token_files import read_token_files, write_token_files
 from lakeferry.llm.vector_links import link_vectors
 
@@ -42,11 +42,6 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """A new path in the folder that all executors share."""
-    return f"{checkpoint_folder(spark)}/lakeferry-{uuid.uuid4()}"
-
-
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more, as links and connected groups."""
     found = link_vectors(_table(spark, root, "embeddings"))

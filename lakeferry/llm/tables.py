@@ -1,0 +1,21 @@
+"""Intermediate results as tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeferry.checkpoints import checkpoint_folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new path in the folder that all executors share."""
+    return f"{checkpoint_folder(spark)}/lakeferry-{uuid.uuid4()}"
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a written table, whose size Spark knows when it plans a join; a checkpoint's it only guesses."""
+    path = shared_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
