@@ -138,7 +138,10 @@ def repeated_windows(texts: DataFrame, window: int = 13, phrase: int = 5, cells:
     found = texts.select("text", "id", "version").mapInArrow(maybe_repeated, "words long, id long, place long")
     first = found.groupBy("words").agg(F.min("id").alias("first"))
     later = found.join(first, "words").where("id > first")
-    return later.groupBy("id", F.expr("shiftright(place, 32)").alias("version")).agg(F.collect_set(F.expr("cast(place & 4294967295 as int)")).alias("at"))
+    places = later.groupBy("id", F.expr("shiftright(place, 32)").alias("version")).agg(F.collect_set(F.expr("cast(place & 4294967295 as int)")).alias("at"))
+    places = places.checkpoint()
+    seen.destroy()  # Large, and not needed once the places are stored.
+    return places
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, spacing: bool) -> Iterator[pa.RecordBatch]:

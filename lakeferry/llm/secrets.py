@@ -137,7 +137,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bits = docs.sparkSession.sparkContext.broadcast(_live_filter(live))
     texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"))
     repeats = texts.mapInArrow(lambda b: _repeats(b, bits.value), "id long, version long, start long, end long, value long").distinct()
-    repeats = repeats.join(live, "value").withColumnRenamed("id", "r_id")
+    repeats = repeats.join(live, "value").withColumnRenamed("id", "r_id").checkpoint()
+    bits.destroy()  # Not needed once the repeats are stored.
     repeats = scanned.select("row", "id", "version", "owner").join(repeats, "version").where(F.col("id").eqNullSafe(F.col("r_id")))
     repeats = repeats.join(by_owner.select("value", "owner"), ["value", "owner"], "left_semi").withColumn("kind", F.lit(3))
     # Of repeats inside each other, the longest counts.
