@@ -1,8 +1,8 @@
 """Prepare a document corpus for training: filter, deduplicate, clean and pack.
 
 Each stage takes the documents that the one before kept.  All but the last
-return the columns of documents; the last one says where each document's tokens
-go in training sequences.
+return the columns of documents; the last one holds the token ids of each piece of
+a document and its place in a training sequence.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all token ids in sequences of at most 2048."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json").read_text()).withColumnRenamed("id", "doc_id")
+    """Place all token ids in sequences of at most 2048; a sequence is its pieces' ids in the order of their offsets."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json").read_text(), ids=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
