@@ -110,10 +110,20 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, whole), bands], names=["id", "bag1", "bag2", "bands"])
 
 
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Columns text, id -> id, the text's size in bytes, and the text compressed: texts are most of what is shuffled."""
+    for batch in batches:
+        texts = [t.as_buffer() or b"" for t in batch.column(0).cast(pa.binary())]
+        packed = [pa.compress(t, codec="zstd", asbytes=True) for t in texts]
+        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(map(len, texts), pa.int64()), pa.array(packed, pa.binary())], ["id", "size", "packed"])
+
+
 def _similar(block: pa.Table) -> pa.Table:
     """Link the documents of a block that are similar, each group by a tree of links instead of all its pairs."""
     ids = np.arange(block.num_rows)
-    hashes, rows, counts = shingle_bags(block.column("text"))
+    packed = zip(block.column("packed"), block.column("size").to_pylist(), strict=True)
+    texts = pa.array([pa.decompress(t.as_buffer(), size, codec="zstd", asbytes=True) for t, size in packed], pa.large_binary())
+    hashes, rows, counts = shingle_bags(texts.cast(pa.large_string()))
     _, shingle = np.unique(hashes, return_inverse=True)
     total = np.bincount(rows, weights=counts, minlength=len(ids))
     own = np.searchsorted(rows, np.arange(len(ids) + 1))
@@ -192,7 +202,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("most > least")
     groups = connected_components(banded.join(firsts, "band").select("id", "least"), "id", "least").checkpoint()
 
-    unique = texts.dropDuplicates(["id"])
+    unique = texts.mapInArrow(_shrink, f"id {_DOCUMENT}, size long, packed binary").dropDuplicates(["id"])
 
     def compare(blocks: DataFrame) -> DataFrame:
         return unique.join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
