@@ -198,9 +198,12 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     full = signed.where("size(bands) > 0")
     bags = full.groupBy("bag1", "bag2").agg(F.min("id").alias("first"))
 
-    banded = full.join(bags, ["bag1", "bag2"]).where("id = first").select("id", F.explode("bands").alias("band"))
-    firsts = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("most > least")
-    groups = connected_components(banded.join(firsts, "band").select("id", "least"), "id", "least").checkpoint()
+    # Each document has many bands, so these rows hold one number for it; documents whose numbers collide only share a group.
+    number = F.xxhash64("first").alias("number")
+    banded = full.join(bags, ["bag1", "bag2"]).where("id = first").select(number, F.explode("bands").alias("band"))
+    firsts = banded.groupBy("band").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("most > least").select("band", "least")
+    tied = connected_components(banded.join(firsts, "band"), "number", "least").withColumnRenamed("node", "number")
+    groups = bags.select(F.col("first").alias("node"), number).join(tied, "number").checkpoint()
 
     unique = texts.mapInArrow(_shrink, f"id {_DOCUMENT}, size long, packed binary").dropDuplicates(["id"])
 
@@ -210,7 +213,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # First each chunk of a group on its own, together with the group's first document: that mostly links them all.
     placed = _chunked(groups, "chunk", "chunks")
     own = placed.select(F.col("node").alias("id"), "component", F.col("chunk").alias("x"), F.lit(0).alias("y"))
-    lead = placed.where("node = component").select(F.col("node").alias("id"), "component", _all("chunks").alias("x"), F.lit(0).alias("y"))
+    lead = placed.where("number = component").select(F.col("node").alias("id"), "component", _all("chunks").alias("x"), F.lit(0).alias("y"))
     linked = connected_components(compare(own.union(lead))).withColumnRenamed("component", "part").checkpoint()
 
     # Then the documents outside a group's largest part with all of the group.
