@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.components import connected_components
+from lakeferry.llm.components import connected_components, freed_shuffles
 from lakeferry.llm.words import mix, phrase_hashes, row_slices, split_words
 
 SHINGLE = 5
@@ -119,7 +119,7 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(block: pa.Table) -> pa.Table:
-    """Link the documents of a block that are similar, each group by a tree of links instead of all its pairs."""
+    """Link the documents of a block that are similar or tied by similar ones: all of a group to one of them, not all its pairs."""
     ids = np.arange(block.num_rows)
     packed = zip(block.column("packed"), block.column("size").to_pylist(), strict=True)
     texts = pa.array([pa.decompress(t.as_buffer(), size, codec="zstd", asbytes=True) for t, size in packed], pa.large_binary())
@@ -129,13 +129,15 @@ def _similar(block: pa.Table) -> pa.Table:
     own = np.searchsorted(rows, np.arange(len(ids) + 1))
     weight = np.zeros(shingle.max(initial=0) + 1)
     links: list[tuple[np.ndarray, np.ndarray]] = []
+    root = 0
     # Walk from document to similar document; the ones not reached yet are `left`, with their shingles.
     left = np.arange(len(ids))
     s_left, r_left, c_left = shingle, rows, counts
     queue: list[int] = []
     while len(left):
         if not queue:
-            queue, left = [int(left[0])], left[1:]
+            root = int(left[0])
+            queue, left = [root], left[1:]
             live = np.zeros(len(ids), dtype=bool)
             live[left] = True
             keep = live[r_left]
@@ -149,7 +151,7 @@ def _similar(block: pa.Table) -> pa.Table:
         near &= shared > 0
         if near.any():
             found = left[near]
-            links.append((np.full(len(found), ids[at]), ids[found]))
+            links.append((np.full(len(found), root), found))
             queue += found.tolist()
             left = left[~near]
             live = np.zeros(len(ids), dtype=bool)
@@ -194,37 +196,38 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")).alias("id")
     )
-    signed = texts.mapInArrow(_sign, f"id {_DOCUMENT}, bag1 long, bag2 long, bands array<long>").checkpoint()
-    full = signed.where("size(bands) > 0")
-    bags = full.groupBy("bag1", "bag2").agg(F.min("id").alias("first"))
-
-    # Each document has many bands, so these rows hold one number for it; documents whose numbers collide only share a group.
-    number = F.xxhash64("first").alias("number")
-    banded = full.join(bags, ["bag1", "bag2"]).where("id = first").select(number, F.explode("bands").alias("band"))
-    firsts = banded.groupBy("band").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("most > least").select("band", "least")
-    tied = connected_components(banded.join(firsts, "band"), "number", "least").withColumnRenamed("node", "number")
-    groups = bags.select(F.col("first").alias("node"), number).join(tied, "number").checkpoint()
-
-    unique = texts.mapInArrow(_shrink, f"id {_DOCUMENT}, size long, packed binary").dropDuplicates(["id"])
-
-    def compare(blocks: DataFrame) -> DataFrame:
-        return unique.join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
-
-    # First each chunk of a group on its own, together with the group's first document: that mostly links them all.
-    placed = _chunked(groups, "chunk", "chunks")
-    own = placed.select(F.col("node").alias("id"), "component", F.col("chunk").alias("x"), F.lit(0).alias("y"))
-    lead = placed.where("number = component").select(F.col("node").alias("id"), "component", _all("chunks").alias("x"), F.lit(0).alias("y"))
-    linked = connected_components(compare(own.union(lead))).withColumnRenamed("component", "part").checkpoint()
-
-    # Then the documents outside a group's largest part with all of the group.
-    parts = placed.where("chunks > 1").join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
-    rest = _chunked(parts.join(largest, "component").where("part <> largest"), "r_chunk", "r_chunks")
-    others = parts.join(rest.select("component", "r_chunks").distinct(), "component")
-    blocks = rest.select(F.col("node").alias("id"), "component", F.col("r_chunk").alias("x"), _all("chunks").alias("y"))
-    blocks = blocks.union(others.select(F.col("node").alias("id"), "component", _all("r_chunks").alias("x"), F.col("chunk").alias("y")))
-    linked = connected_components(compare(blocks).union(linked.select("node", "part")))
+    with freed_shuffles(docs.sparkSession):
+        signed = texts.mapInArrow(_sign, f"id {_DOCUMENT}, bag1 long, bag2 long, bands array<long>").checkpoint()
+        full = signed.where("size(bands) > 0")
+        bags = full.groupBy("bag1", "bag2").agg(F.min("id").alias("first"))
+
+        # Each document has many bands, so these rows hold one number for it; documents whose numbers collide only share a group.
+        number = F.xxhash64("first").alias("number")
+        banded = full.join(bags, ["bag1", "bag2"]).where("id = first").select(number, F.explode("bands").alias("band"))
+        firsts = banded.groupBy("band").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("most > least").select("band", "least")
+        tied = connected_components(banded.join(firsts, "band"), "number", "least").withColumnRenamed("node", "number")
+        groups = bags.select(F.col("first").alias("node"), number).join(tied, "number").checkpoint()
+
+        unique = texts.mapInArrow(_shrink, f"id {_DOCUMENT}, size long, packed binary").dropDuplicates(["id"])
+
+        def compare(blocks: DataFrame) -> DataFrame:
+            return unique.join(blocks, "id").groupBy("component", "x", "y").applyInArrow(_similar, f"a {_DOCUMENT}, b {_DOCUMENT}")
+
+        # First each chunk of a group on its own, together with the group's first document: that mostly links them all.
+        placed = _chunked(groups, "chunk", "chunks")
+        own = placed.select(F.col("node").alias("id"), "component", F.col("chunk").alias("x"), F.lit(0).alias("y"))
+        lead = placed.where("number = component").select(F.col("node").alias("id"), "component", _all("chunks").alias("x"), F.lit(0).alias("y"))
+        linked = connected_components(compare(own.union(lead))).withColumnRenamed("component", "part").checkpoint()
+
+        # Then the documents outside a group's largest part with all of the group.
+        parts = placed.where("chunks > 1").join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
+        rest = _chunked(parts.join(largest, "component").where("part <> largest"), "r_chunk", "r_chunks")
+        others = parts.join(rest.select("component", "r_chunks").distinct(), "component")
+        blocks = rest.select(F.col("node").alias("id"), "component", F.col("r_chunk").alias("x"), _all("chunks").alias("y"))
+        blocks = blocks.union(others.select(F.col("node").alias("id"), "component", _all("r_chunks").alias("x"), F.col("chunk").alias("y")))
+        linked = connected_components(compare(blocks).union(linked.select("node", "part")))
 
     classes = bags.join(linked, F.col("first") == F.col("node"), "left").select(
         "bag1", "bag2", F.coalesce("component", "first").alias("class_id")
