@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from lakeferry.history.events import EXTRACTED, EXTRACTION_START, FAILED, LOADED, TRANSFORMED
 from lakeferry.jobs.context import Rejected, RunOutcome, Workspace
-from lakeferry.jobs.upsert import drop_partitions
+from lakeferry.jobs.upsert import drop_partitions, merge_changes
 from lakeferry.operators.merge import key_anti_join, partition_tuple_filter, touched_partitions
 from lakeferry.spec import Mapping
 
@@ -31,6 +31,7 @@ def propagate_deletes(ws: Workspace, mapping: Mapping, target_schema=None) -> Ru
     staged = ws.stage_path(f"deleted-{mapping.mapping_id}")
     try:
         run.record(EXTRACTION_START)
+        merge_changes(spark, target)
         current = target.read(spark, target_schema)
         partitions = list(target.partition_columns)
         with_key = current.dropna(subset=keys)

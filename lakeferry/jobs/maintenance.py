@@ -15,7 +15,7 @@ from lakeferry.history.events import EXTRACTED, EXTRACTION_START, FAILED, LOADED
 from lakeferry.history.status import watermark_for
 from lakeferry.jobs.context import RunOutcome, Workspace
 from lakeferry.jobs.replicate import _wm_text, run_mapping
-from lakeferry.jobs.upsert import drop_partitions
+from lakeferry.jobs.upsert import drop_partitions, merge_changes
 from lakeferry.operators.dedup import latest_version
 from lakeferry.operators.merge import partition_tuple_filter
 from lakeferry.sinks.files import FileTarget, replace_table, write_files
@@ -48,12 +48,23 @@ def bounded_batch(column: str, max_rows: int) -> Callable[[DataFrame], DataFrame
 def catch_up(ws: Workspace, mapping: Mapping, max_rows: int = 50_000, moves: bool = True,
              max_runs: int = 10_000) -> list[RunOutcome]:
     """Repeat bounded runs, each resuming from the watermark the previous one recorded,
-    until a run finds nothing pending.  Raises RuntimeError if ``max_runs`` runs do not get there."""
+    until a run finds nothing pending.  Raises RuntimeError if ``max_runs`` runs do not get there.
+
+    Each run stores its own rows only, and all are merged into the table at the
+    end, so the cost follows the table and the pending rows, not their product.
+    Without ``moves``, which partitions a row leaves depends on the run it came
+    with, so each run merges its own.
+    """
     outcomes = []
+    target = ws.target(mapping)
+    later = isinstance(target, FileTarget) and (moves or not target.partition_columns)
     for _ in range(max_runs):
-        out = run_mapping(ws, mapping, moves=moves, adjust_batch=bounded_batch(mapping.cdc_column, max_rows))
+        out = run_mapping(ws, mapping, moves=moves, merge_later=later, adjust_batch=bounded_batch(mapping.cdc_column, max_rows))
         outcomes.append(out)
         if not out.replicated_record_count:
+            for folder in merge_changes(ws.spark, target) if later else []:
+                if ws.owns(folder):
+                    ws.release(folder)
             return outcomes
         if len(outcomes) > 1 and outcomes[-2].replicated_record_count and out.watermark <= outcomes[-2].watermark:
             raise RuntimeError("catch-up runs stopped advancing the watermark")
@@ -115,6 +126,7 @@ def repair_partitions(ws: Workspace, mapping: Mapping, target: FileTarget, schem
     """
     spark = ws.spark
     pcols = list(target.partition_columns)
+    merge_changes(spark, target)
     run = ws.history.start_run(mapping.mapping_id, defer=True)
     try:
         run.record(EXTRACTION_START)
