@@ -50,6 +50,15 @@ def test_every_format_round_trips(spark, scratch_dir):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, fmt
 
 
+def test_text_tables_take_less_space_than_their_text(spark, scratch_dir):
+    text = "a line that is much like the others"
+    for fmt in ("json", "csv"):
+        path = os.path.join(scratch_dir, fmt)
+        write_files(spark.range(5000).select("id", F.lit(text).alias("text")).coalesce(1), path, fmt, "errorifexists")
+        size = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path))
+        assert size < 5000 * len(text) / 4, fmt
+
+
 def test_replace_keeps_old_version_and_recovers_a_stopped_swap(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     write_files(sample(spark), path, "parquet", "errorifexists")
