@@ -110,10 +110,13 @@ def repeated_windows(texts: DataFrame, window: int = 13, phrase: int = 5, cells:
     `text`.  Windows are told apart by hashes of 64 bits.
     Returns `id`, `version` and `at`, the indexes of the first words of the
     repeated windows, a row for each document that has any.  `cells` is the
-    width of each of the sketch's two rows, a power of two of at least 2**16;
-    cells / 4 bytes are broadcast.  A corpus with many more phrases than cells
-    gets the same result, but groups more windows exactly.
+    greatest width of each of the sketch's two rows, a power of two of at least
+    2**16; cells / 4 bytes are broadcast, and fewer for a small corpus.  One with
+    many more phrases than cells gets the same result, but groups more windows exactly.
     """
+    # Two to four bytes of text for each cell: several times more cells than phrases.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = min(cells, 1 << max(_SLICE_BITS, size.bit_length() - 2))
     seen = texts.sparkSession.sparkContext.broadcast(_repeated_cells(texts, window, phrase, cells))
 
     def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

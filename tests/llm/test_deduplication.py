@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_near_copies
-from lakeferry.llm import near_copies
+from lakeferry.llm import near_copies, passages
 from lakeferry.llm.near_copies import bag_minhash, near_copy_classes, shingle_bags
 from lakeferry.llm.passages import remove_repeated_passages
 from lakeferry.llm.vector_links import encode, estimate, link_vectors
@@ -51,6 +51,18 @@ def test_repeated_passages(spark, rows):
     assert sum(r.n_removed for r in found) > 0
 
 
+def test_a_small_corpus_has_a_small_sketch(spark, rows, monkeypatch):
+    sizes = []
+
+    def noted(*args, _sketch=passages._repeated_cells):
+        sizes.append((bits := _sketch(*args)).nbytes)
+        return bits
+
+    monkeypatch.setattr(passages, "_repeated_cells", noted)
+    assert remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("n_removed > 0").count()
+    assert len(sizes) == 1 and sizes[0] < 1 << 20
+
+
 def test_rows_without_an_id_keep_their_passages(spark):
     text = " ".join(map(str, range(20)))
     found = remove_repeated_passages(spark.createDataFrame([(None, text), (None, text), (1, text)], "doc_id long, text string"))
