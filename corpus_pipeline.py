@@ -7,6 +7,9 @@ a document and its place in a training sequence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,24 @@ from lakeferry.llm.queries import GOOD, shared_folder, tokenizer_file
 from lakeferry.llm.secrets import redact_secrets
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Let the session pass rows to Python 8 MB at a time.
+
+    Executors hold several batches for each core, outside Spark's heap.  The
+    setting stays, since a stage's result is computed after the stage returns.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
 def _with_text(cut: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """The columns of docs with a new text and its length; null texts stay null."""
     new = F.when(F.col("row.text").isNotNull(), F.col(text))
@@ -25,12 +46,14 @@ def _with_text(cut: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     return cut.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, model).where(F.col("score") >= GOOD).select("row.*")
 
 
+@in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies, once; rows without an id stay.
 
@@ -42,16 +65,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; lines and spaces elsewhere stay."""
     return _with_text(remove_repeated_passages(docs, spacing=True), docs, "kept")
 
 
+@in_small_batches
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark."""
     return _with_text(redact_secrets(docs), docs, "redacted")
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all token ids in sequences of at most 2048; a sequence is its pieces' ids in the order of their offsets."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json").read_text(), ids=True).withColumnRenamed("id", "doc_id")

@@ -84,7 +84,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, e
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = column_encoder(vocabulary)
         for batch in batches:
-            for rows in row_slices(batch, 0):
+            for rows in row_slices(batch, 0, most=4 << 20):
                 tokens, offsets = with_end(*encoder.encode(rows.column(0)), end_id)
                 pieces = -(-np.diff(offsets) // capacity)
                 row = np.repeat(np.arange(rows.num_rows), pieces)

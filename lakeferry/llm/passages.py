@@ -66,7 +66,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], window: int, phrase: int, cells:
             new[1:] = (phrases[1:] != phrases[:-1]) | (np.diff(starts) > 1)
             held += _cells(phrases[new], cells)
             n += _ROWS * int(new.sum())
-            if n > 8_000_000:
+            if n > 2_000_000:
                 yield flush(held)
                 held, n = [], 0
     if held:

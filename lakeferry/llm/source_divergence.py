@@ -70,7 +70,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.Table] = []
     for batch in batches:
-        for part in row_slices(batch, 2):
+        for part in row_slices(batch, 2, most=4 << 20):
             held.append(_terms(part))
             if sum(t.num_rows for t in held) > _MOST_HELD:
                 held = [added(held)]

@@ -104,8 +104,11 @@ def phrase_hashes(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, n
     return _span_hashes(values, first, first + size, None), first
 
 
-def row_slices(batch: pa.RecordBatch, text: int, most: int = 4 << 20, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of at most `rows` rows with about `most` bytes of text, one row at least."""
+def row_slices(batch: pa.RecordBatch, text: int, most: int = 1 << 20, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most `rows` rows with about `most` bytes of text, one row at least.
+
+    Work on bytes and words takes many times the memory of its text, in each Python process of an executor.
+    """
     if not batch.num_rows:
         return
     _, offsets = text_buffers(batch.column(text))

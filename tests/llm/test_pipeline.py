@@ -3,11 +3,54 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from lakeferry.llm import near_copies, passage_quality, passages, secrets
 from lakeferry.llm.queries import tokenizer_file
 
+MB = 1 << 20
+
+
+def test_stages_pass_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs = spark.range(0, 3000, 1, 1).selectExpr("repeat('x', 10000) as text")
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, sf_dir: docs.mapInArrow(sizes, "size long"))
+    found = [r.size for r in stage(spark, docs, "").collect()]
+    assert sum(found) > 3000 * 10000 and max(found) < 9 * MB
+
+
+@pytest.mark.parametrize(("work", "most"), [("quality", 60), ("near copies", 120), ("repeated passages", 45), ("secrets", 90)])
+def test_memory_for_a_large_batch_of_texts(work, most):
+    """Texts made up for the test."""
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(3000)]
+    texts = pa.array([" ".join(rng.choices(words, k=300)) for _ in range(4000)])
+    ids = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays([texts, ids, ids], names=["text", "id", "version"])
+    run = {
+        "quality": passage_quality._features,
+        "near copies": near_copies._sign,
+        "repeated passages": lambda b: passages._sketch(b, 13, 5, 1 << 27),
+        "secrets": lambda b: secrets._repeats(b, np.zeros(secrets._FILTER_BITS // 64, np.uint64)),
+    }[work]
+    tracemalloc.start()
+    try:
+        for _ in run(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < most * MB
+    finally:
+        tracemalloc.stop()
+
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
