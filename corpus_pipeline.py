@@ -25,15 +25,16 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Let the session pass rows to Python 8 MB at a time.
+    """Let the session pass rows to Python 1 MB at a time.
 
-    Executors hold several batches for each core, outside Spark's heap.  The
-    setting stays, since a stage's result is computed after the stage returns.
+    Executors hold several batches for each core, outside Spark's heap, and
+    the memory of large ones is not given back.  The setting stays, since a
+    stage's result is computed after the stage returns.
     """
 
     @wraps(stage)
     def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
         return stage(spark, docs, sf_dir)
 
     return bounded

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.components import connected_components, freed_shuffles
-from lakeferry.llm.words import mix, phrase_hashes, row_slices, split_words
+from lakeferry.llm.words import mix, phrase_hashes, row_runs, row_slices, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -118,12 +118,22 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(map(len, texts), pa.int64()), pa.array(packed, pa.binary())], ["id", "size", "packed"])
 
 
+def _packed_bags(packed: pa.ChunkedArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What shingle_bags gives for compressed texts of these sizes, a few of them unpacked at a time."""
+    bags = []
+    for at, to in row_runs(np.append(0, np.cumsum(sizes))):
+        own = zip(packed.slice(at, to - at), sizes[at:to].tolist(), strict=True)
+        texts = pa.array([pa.decompress(t.as_buffer(), size, codec="zstd", asbytes=True) for t, size in own], pa.large_binary())
+        hashes, rows, counts = shingle_bags(texts.cast(pa.large_string()))
+        bags.append((hashes, rows + at, counts))
+    hashes, rows, counts = (np.concatenate(x) for x in zip(*bags, strict=True))
+    return hashes, rows, counts
+
+
 def _similar(block: pa.Table) -> pa.Table:
     """Link the documents of a block that are similar or tied by similar ones: all of a group to one of them, not all its pairs."""
     ids = np.arange(block.num_rows)
-    packed = zip(block.column("packed"), block.column("size").to_pylist(), strict=True)
-    texts = pa.array([pa.decompress(t.as_buffer(), size, codec="zstd", asbytes=True) for t, size in packed], pa.large_binary())
-    hashes, rows, counts = shingle_bags(texts.cast(pa.large_string()))
+    hashes, rows, counts = _packed_bags(block.column("packed"), block.column("size").to_numpy())
     _, shingle = np.unique(hashes, return_inverse=True)
     total = np.bincount(rows, weights=counts, minlength=len(ids))
     own = np.searchsorted(rows, np.arange(len(ids) + 1))

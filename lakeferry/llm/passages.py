@@ -52,19 +52,20 @@ def _sketch(batches: Iterator[pa.RecordBatch], window: int, phrase: int, cells:
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
         kept = np.repeat(found, np.minimum(counts, 2))
-        part = kept >> _SLICE_BITS
+        part = (kept >> _SLICE_BITS).astype(np.int32)
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         inner = (kept & ((1 << _SLICE_BITS) - 1)).astype(np.uint16)
         blobs = [x.tobytes() for x in np.split(inner, cuts[1:])] if len(kept) else []
         return pa.RecordBatch.from_arrays([pa.array(part[cuts], pa.int32()), pa.array(blobs, pa.binary())], ["slice", "cells"])
 
+    narrow = np.min_scalar_type(_ROWS * cells - 1)
     held, n = [], 0
     for batch in batches:
         for rows in row_slices(batch, 0):
             phrases, starts = _window_phrases(split_words(rows.column(0)), window, phrase)
             new = np.ones(len(phrases), dtype=bool)
             new[1:] = (phrases[1:] != phrases[:-1]) | (np.diff(starts) > 1)
-            held += _cells(phrases[new], cells)
+            held += [x.astype(narrow) for x in _cells(phrases[new], cells)]
             n += _ROWS * int(new.sum())
             if n > 2_000_000:
                 yield flush(held)

@@ -104,22 +104,28 @@ def phrase_hashes(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, n
     return _span_hashes(values, first, first + size, None), first
 
 
-def row_slices(batch: pa.RecordBatch, text: int, most: int = 1 << 20, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of at most `rows` rows with about `most` bytes of text, one row at least.
+def row_runs(offsets: np.ndarray, most: int = 1 << 18, rows: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Cut texts at these byte offsets into runs of at most `rows` texts and about `most` bytes, one text at least.
 
     Work on bytes and words takes many times the memory of its text, in each Python process of an executor.
     """
-    if not batch.num_rows:
-        return
-    _, offsets = text_buffers(batch.column(text))
     at = 0
-    while at < batch.num_rows:
+    while at < len(offsets) - 1:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
         to = min(to, at + rows)
-        yield batch.slice(at, to - at)
+        yield at, to
         at = to
 
 
+def row_slices(batch: pa.RecordBatch, text: int, most: int = 1 << 18, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into the runs that row_runs finds for a text column."""
+    if not batch.num_rows:
+        return
+    _, offsets = text_buffers(batch.column(text))
+    for at, to in row_runs(offsets, most, rows):
+        yield batch.slice(at, to - at)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """What byte_hashes gives for the texts data[start:end], for sorted spans."""
     return mix(_span_hashes(data, starts, ends, _BYTE_VALUES) + (ends - starts).astype(np.uint64))

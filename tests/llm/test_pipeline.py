@@ -25,10 +25,10 @@ def test_stages_pass_texts_to_python_in_small_batches(spark):
     docs = spark.range(0, 3000, 1, 1).selectExpr("repeat('x', 10000) as text")
     stage = corpus_pipeline.in_small_batches(lambda spark, docs, sf_dir: docs.mapInArrow(sizes, "size long"))
     found = [r.size for r in stage(spark, docs, "").collect()]
-    assert sum(found) > 3000 * 10000 and max(found) < 9 * MB
+    assert sum(found) > 3000 * 10000 and max(found) < 2 * MB
 
 
-@pytest.mark.parametrize(("work", "most"), [("quality", 60), ("near copies", 120), ("repeated passages", 45), ("secrets", 90)])
+@pytest.mark.parametrize(("work", "most"), [("quality", 16), ("near copies", 40), ("repeated passages", 22), ("secrets", 40)])
 def test_memory_for_a_large_batch_of_texts(work, most):
     """Texts made up for the test."""
     rng = random.Random(2)
@@ -51,6 +51,15 @@ def test_memory_for_a_large_batch_of_texts(work, most):
         tracemalloc.stop()
 
 
+def test_compressed_texts_have_the_shingles_of_the_texts():
+    """Texts made up for the test; they are unpacked in several runs, and one is longer than a run."""
+    texts = pa.array([" ".join(f"w{k * j % 997}" for j in range(n)) for k, n in enumerate([20_000, 0, 3, 90_000, 40_000, 4, 30_000])] + [None])
+    ids = pa.array(range(len(texts)))
+    packed = pa.Table.from_batches(near_copies._shrink(iter([pa.RecordBatch.from_arrays([texts, ids], names=["text", "id"])])))
+    found = near_copies._packed_bags(packed["packed"], packed["size"].to_numpy())
+    assert all(map(np.array_equal, found, near_copies.shingle_bags(texts)))
+
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
